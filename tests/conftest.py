@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -53,6 +54,10 @@ def duck(scale: str = "sf0.01"):
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
