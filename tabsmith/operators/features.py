@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Category label standing for a NULL text value.
-NULL_CATEGORY = "␀"
+NULL_CATEGORY = "\u2400"
 FEATURES = "features"
 
 

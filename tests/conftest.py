@@ -20,8 +20,13 @@ def source(scale: str = "sf0.01") -> str:
     return os.path.join(data_root(), scale)
 
 
+REPO_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the library from PYTHONPATH, inherited from this process.
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [REPO_ROOT, os.environ.get("PYTHONPATH", "")] if p)
     scratch = tempfile.mkdtemp(prefix="tabsmith-test-")
     session = (
         SparkSession.builder.master("local[*]")
