@@ -56,10 +56,11 @@ class ModelCard:
         return cls(**json.loads(text))
 
 
-def _slot_means(model: PipelineModel, train: DataFrame) -> list[float]:
-    """Mean of every feature slot over the training rows, in one aggregate."""
-    vec = model.transform(train).select(Summarizer.mean(F.col(FEATURES)).alias("m")).first()["m"]
-    return [float(v) for v in vec]
+def _slot_means(model: PipelineModel, train: DataFrame) -> tuple[list[float], int]:
+    """Mean of every feature slot over the training rows, and their count, in one aggregate."""
+    stats = model.transform(train).select(Summarizer.metrics("mean", "count").summary(F.col(FEATURES)).alias("s"))
+    row = stats.first()["s"]
+    return [float(v) for v in row["mean"]], int(row["count"])
 
 
 def class_weight_column(train: DataFrame, label: str) -> tuple[object, dict]:
@@ -91,11 +92,11 @@ def fit_linear(train: DataFrame, label: str, spec: FeatureSpec, name: str, reg_p
     )
     model = Pipeline(stages=[*encoding_stages(spec), est]).fit(rows)
     lin = model.stages[-1]
+    means, n = _slot_means(model, rows)
     card = ModelCard(
         name=name, kind="linear", label=label, numeric=spec.numeric, categorical=spec.categorical,
-        slots=[list(s) for s in slot_names(model, spec)], slot_means=_slot_means(model, rows),
-        weights=[float(w) for w in lin.coefficients], intercept=float(lin.intercept),
-        train_rows=int(lin.summary.numInstances),
+        slots=[list(s) for s in slot_names(model, spec)], slot_means=means,
+        weights=[float(w) for w in lin.coefficients], intercept=float(lin.intercept), train_rows=n,
     )
     return model, card
 
@@ -122,11 +123,11 @@ def fit_logistic(
         est = est.setWeightCol("_weight")
     model = Pipeline(stages=[*encoding_stages(spec), est]).fit(rows)
     lr = model.stages[-1]
+    means, n = _slot_means(model, rows)
     card = ModelCard(
         name=name, kind="logistic", label=label, numeric=spec.numeric, categorical=spec.categorical,
-        slots=[list(s) for s in slot_names(model, spec)], slot_means=_slot_means(model, rows),
-        weights=[float(w) for w in lr.coefficients], intercept=float(lr.intercept),
-        train_rows=sum(extra["counts"].values()) if balance else rows.count(), extra=extra,
+        slots=[list(s) for s in slot_names(model, spec)], slot_means=means,
+        weights=[float(w) for w in lr.coefficients], intercept=float(lr.intercept), train_rows=n, extra=extra,
     )
     return model, card
 

@@ -108,6 +108,7 @@ def risk_report(spark: SparkSession, source_dir: str, k: int = 30) -> DataFrame:
     )
     top = predict_holdout(spark, source_dir).orderBy(p.desc(), F.col(KEY).asc()).limit(k)
     return top.select(
+        p.alias("_p"),
         KEY,
         churn.alias("actual_churn"),
         round_half_away(p, 4).alias("probability_churn_yes"),
@@ -116,7 +117,7 @@ def risk_report(spark: SparkSession, source_dir: str, k: int = 30) -> DataFrame:
         "tenure",
         "MonthlyCharges",
         "Contract",
-    ).orderBy(F.col("probability_churn_yes").desc(), F.col(KEY).asc())
+    ).orderBy(F.col("_p").desc(), F.col(KEY).asc()).drop("_p")
 
 
 def global_explain(spark: SparkSession, source_dir: str) -> DataFrame:
