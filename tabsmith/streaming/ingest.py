@@ -59,4 +59,4 @@ def start_ingest(
 
 
 def ingested_rows(spark: SparkSession, rows_path: str, schema: str) -> DataFrame:
-    return read_batches(spark, rows_path, schema)
+    return read_batches(spark, rows_path, schema).drop("batch_id")

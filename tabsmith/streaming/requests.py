@@ -53,7 +53,7 @@ def start_scoring(
 def scored_requests(spark: SparkSession, output_path: str) -> DataFrame:
     return read_batches(
         spark, output_path, "request_id bigint, holder_id bigint, submitted_at timestamp, predicted_credit_limit double"
-    )
+    ).drop("batch_id")
 
 
 def utc_day(ts: str, spark: SparkSession) -> F.Column:
@@ -64,46 +64,67 @@ def utc_day(ts: str, spark: SparkSession) -> F.Column:
 
 def start_daily_volume(
     requests: DataFrame,
-    store_path: str,
+    state_path: str,
     output_path: str,
     checkpoint: str,
     late_after: str = "1 hour",
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Maintain per-day request, holder and late-request counts of unique requests.
-
-    Each batch appends its new unique requests (day, request, holder, late)
-    to a store partitioned by day, then recomputes only the days it touched
-    from that store and replaces those days' rows of the result (dynamic
-    partition overwrite).  Distinct holders per day are therefore exact, and
-    a replayed batch rewrites the same rows.
+    """Maintain per-day counts of unique requests, distinct holders and late requests.
+
+    Requests are unique after the watermark de-duplication, so request and
+    late counts are additive.  Distinct holders are counted by the
+    (day, holder) pairs a batch sees for the first time: an anti-join against
+    the pairs stored by earlier batches, reading only the days the batch
+    touches.  Each batch stores its new pairs and its per-day deltas under its
+    own batch id, and republishes the touched days as the sum of all deltas
+    (dynamic partition overwrite), so a replayed batch reproduces exactly the
+    same rows and nothing is counted twice.
     """
     spark = requests.sparkSession
+    pairs_path, deltas_path = f"{state_path}/holder_days", f"{state_path}/deltas"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
             utc_day("submitted_at", spark).alias("day"),
-            "request_id",
             "holder_id",
             (F.col("received_at") > F.col("submitted_at") + F.expr(f"INTERVAL {late_after}")).alias("late"),
-        )
-        write_batch(rows, store_path, batch_id, partition_by=["day"])
+        ).persist()
         days = [r["day"] for r in rows.select("day").distinct().collect()]
         if not days:
+            rows.unpersist()
             return
-        store = read_batches(spark, store_path, "day date, request_id bigint, holder_id bigint, late boolean")
-        touched = store.filter(F.col("day").isin(days))
-        daily = touched.groupBy("day").agg(
-            F.count_distinct("request_id").alias("requests"),
-            F.count_distinct("holder_id").alias("holders"),
-            F.count_distinct(F.when(F.col("late"), F.col("request_id"))).alias("late_requests"),
+        pairs = rows.select("day", "holder_id").distinct()
+        seen = read_batches(spark, pairs_path, "day date, holder_id bigint, batch_id bigint")
+        if "batch_id" in seen.columns:
+            seen = seen.filter(F.col("batch_id") < F.lit(batch_id))
+        seen = seen.filter(F.col("day").isin(days)).select("day", "holder_id")
+        new_pairs = pairs.join(seen, ["day", "holder_id"], "left_anti").persist()
+        write_batch(new_pairs, pairs_path, batch_id, partition_by=["day"])
+        counts = rows.groupBy("day").agg(
+            F.count(F.lit(1)).alias("requests"), F.count_if("late").alias("late_requests")
+        )
+        holders = new_pairs.groupBy("day").agg(F.count(F.lit(1)).alias("holders"))
+        deltas = counts.join(holders, "day", "left").fillna(0, ["holders"])
+        write_batch(deltas, deltas_path, batch_id)
+        totals = (
+            read_batches(spark, deltas_path, "day date, requests bigint, late_requests bigint, holders bigint")
+            .filter(F.col("day").isin(days))
+            .groupBy("day")
+            .agg(
+                F.sum("requests").cast("bigint").alias("requests"),
+                F.sum("holders").cast("bigint").alias("holders"),
+                F.sum("late_requests").cast("bigint").alias("late_requests"),
+            )
         )
         (
-            daily.write.mode("overwrite")
+            totals.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")
             .parquet(output_path)
         )
+        new_pairs.unpersist()
+        rows.unpersist()
 
     return _writer(unique_request_stream(requests), process, checkpoint, available_now).start()
 

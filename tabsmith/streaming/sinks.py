@@ -20,9 +20,9 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All batches written under ``path`` (empty with ``schema`` when none yet)."""
+    """All batches written under ``path``, with their ``batch_id`` (empty with ``schema`` when none yet)."""
     try:
-        return spark.read.option("basePath", path).parquet(f"{path.rstrip('/')}/batch_id=*").drop("batch_id")
+        return spark.read.option("basePath", path).parquet(f"{path.rstrip('/')}/batch_id=*")
     except Exception as exc:  # no batch written yet
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return spark.createDataFrame([], schema)
