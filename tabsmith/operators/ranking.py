@@ -34,6 +34,25 @@ def _ranges(spark) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+# Up to this many cuts, the range index is a balanced CASE tree (code-generated);
+# beyond it, MLlib's Bucketizer does the binary search without growing the plan.
+_CASE_TREE_LIMIT = 64
+
+
+def _with_range(df: DataFrame, value: str, cuts: Sequence[float]) -> DataFrame:
+    """Add the range index of ``value``: ranges are split at ``cuts`` (sorted, distinct)."""
+    if len(cuts) <= _CASE_TREE_LIMIT:
+        return df.withColumn(_BUCKET, _bucket_of(F.col(value), cuts))
+    from pyspark.ml.feature import Bucketizer
+
+    splits = [float("-inf"), *[float(c) for c in cuts], float("inf")]
+    tmp = "_range_in"
+    bucketed = Bucketizer(splits=splits, inputCol=tmp, outputCol=_BUCKET).transform(
+        df.withColumn(tmp, F.col(value).cast("double"))
+    )
+    return bucketed.withColumn(_BUCKET, F.col(_BUCKET).cast("int")).drop(tmp)
+
+
 def _bucket_of(value: Column, cuts: Sequence[float]) -> Column:
     """Index of the first cut >= value (len(cuts) when above all), as a balanced CASE tree."""
 
@@ -71,7 +90,7 @@ def prefix_sums(
         probs = [i / n_ranges for i in range(1, n_ranges)]
         row = hist.agg(F.percentile_approx(order_col, probs, 10000).alias("c")).first()
         cuts = sorted({c for c in (row["c"] or []) if c is not None})
-    bucketed = hist.withColumn(_BUCKET, _bucket_of(F.col(order_col), cuts))
+    bucketed = _with_range(hist, order_col, cuts)
 
     totals_rows = (
         bucketed.groupBy(_BUCKET).agg(*[F.sum(w).alias(w) for w in weights]).collect()

@@ -76,3 +76,20 @@ def test_rank_sum_auc_brute_force(spark):
     n = [s for s, y in rows if y == 0]
     want = sum((a > b) + 0.5 * (a == b) for a in p for b in n) / (len(p) * len(n))
     assert abs(rank_sum_auc(df, "s", "y").first()["roc_auc"] - want) < 1e-12
+
+
+def test_many_ranges_use_the_same_offsets(spark):
+    """With more ranges than the CASE-tree limit, results are unchanged."""
+    from tabsmith.operators import ranking
+
+    rng = random.Random(9)
+    values = [float(rng.randint(0, 5000)) for _ in range(3000)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    hist = ranking.value_histogram(df, "v")
+    few, g1 = ranking.prefix_sums(hist, "v", ["_n"], ranges=8)
+    many, g2 = ranking.prefix_sums(hist, "v", ["_n"], ranges=300)
+    a = {r["v"]: r["_n_before"] for r in few.collect()}
+    b = {r["v"]: r["_n_before"] for r in many.collect()}
+    assert a == b and g1 == g2
+    s = sorted(values)
+    assert all(a[v] == sum(1 for x in s if x < v) for v in list(a)[:50])
