@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsmith.functions.numeric import safe_ratio
+from tabsmith.functions.numeric import round_half_away, safe_ratio
 from tabsmith.operators import profiling as prof
 from tabsmith.operators.metrics import regression_metrics
 from tabsmith.operators.ranking import tile_table
@@ -185,3 +185,33 @@ SELECT count(*)::BIGINT AS n,
        {rnd("1.0 - sum((y - p) * (y - p)) / nullif(var_pop(y) * count(*), 0)", 4)} AS r_squared,
        {rnd("avg(abs(y - p))", 2)} AS mae, {rnd("sqrt(avg((y - p) * (y - p)))", 2)} AS rmse
 FROM r"""
+
+
+def default_by_pay_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per latest repayment status (typed pay_0, NULL its own group): holders, defaults, rate, mean limit."""
+    df = typed(spark, source_dir)
+    return (
+        df.groupBy("pay_0")
+        .agg(
+            F.count(F.lit(1)).alias("holders"),
+            F.count_if(F.col(DEFAULT_FLAG) == 1).cast("bigint").alias("defaults"),
+            F.avg(F.col(DEFAULT_FLAG).cast("double")).alias("_rate"),
+            F.avg(LABEL).alias("_limit"),
+        )
+        .select(
+            "pay_0",
+            "holders",
+            "defaults",
+            round_half_away(F.col("_rate") * F.lit(100.0), 2).alias("default_rate_pct"),
+            round_half_away("_limit", 2).alias("mean_limit"),
+        )
+        .orderBy(F.col("pay_0").asc_nulls_first())
+    )
+
+
+DEFAULT_BY_PAY_STATUS_SQL = f"""
+SELECT pay_0, count(*)::BIGINT AS holders,
+       count(*) FILTER (WHERE default_payment_next_month = 1)::BIGINT AS defaults,
+       {rnd("avg(default_payment_next_month) * 100.0", 2)} AS default_rate_pct,
+       {rnd("avg(credit_limit)", 2)} AS mean_limit
+FROM ({PREPARE_TABLE_SQL}) GROUP BY pay_0 ORDER BY pay_0 ASC NULLS FIRST"""
