@@ -129,6 +129,14 @@ def start_daily_volume(
     return _writer(unique_request_stream(requests), process, checkpoint, available_now).start()
 
 
+# Per UTC submission day over all deliveries: distinct requests, holders, and requests over an hour late.
+DAILY_VOLUME_SQL = """
+SELECT CAST(timezone('UTC', submitted_at) AS DATE) AS day, count(DISTINCT request_id)::BIGINT AS requests,
+       count(DISTINCT holder_id)::BIGINT AS holders,
+       count(DISTINCT CASE WHEN received_at > submitted_at + INTERVAL 1 HOUR THEN request_id END)::BIGINT AS late_requests
+FROM limit_requests GROUP BY 1 ORDER BY 1"""
+
+
 def daily_volume(spark: SparkSession, output_path: str) -> DataFrame:
     try:
         out = spark.read.parquet(output_path)
