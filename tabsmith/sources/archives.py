@@ -21,11 +21,13 @@ quote before the next comma.
 from __future__ import annotations
 
 import io
+import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,10 @@ LINE_SCHEMA = (
     "kind string, line_number int, line string, quote_ok boolean, fields array<string>"
 )
 _CHUNK = 20000
+
+# The parser runs in Python workers: ship this module's functions by value so
+# executors need only pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _BOM = "\ufeff"
 
 
