@@ -223,3 +223,37 @@ def rank_sum_auc(df: DataFrame, score: str, label: str) -> DataFrame:
     denom = float(pos_total) * float(neg_total)
     wins = F.sum(F.col("_pos") * (F.col("_neg_before").cast("double") + F.col("_neg") * F.lit(0.5)))
     return ranked.agg(F.try_divide(wins, F.lit(denom if denom > 0 else None).cast("double")).alias("roc_auc"))
+
+
+def ntile(df: DataFrame, value: str, k: int, out: str = "tile") -> DataFrame:
+    """Every row with its ``NTILE(k) OVER (ORDER BY value NULLS FIRST)`` number.
+
+    Rows are range-partitioned on the value plus a unique tiebreak, so a value
+    held by many rows spreads over several tasks; each task numbers its sorted
+    rows, and per-partition row counts (one per partition) give the global
+    rank.  The sorted data is checkpointed once so counting and numbering see
+    the same partitions.  Rows with equal values may straddle tiles.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n_parts = _ranges(spark)
+    keyed = df.withColumn("_tb", F.monotonically_increasing_id())
+    order = [F.col(value).asc_nulls_first(), F.col("_tb")]
+    ranked = (
+        keyed.repartitionByRange(n_parts, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
+        .checkpoint(eager=True)
+    )
+    counts = {r["_pid"]: r["n"] for r in ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()}
+    offsets, total = [], 0
+    for p in range(max(counts, default=-1) + 1):
+        offsets.append(total)
+        total += counts.get(p, 0)
+    q, r = divmod(total, k)
+    b = r * (q + 1)
+    i = F.element_at(F.array(*[F.lit(o) for o in offsets] or [F.lit(0)]), F.col("_pid") + 1) + F.col("_pos")
+    first = F.floor(i / F.lit(q + 1)) + 1
+    tile = first if q == 0 else F.when(i < F.lit(b), first).otherwise(F.lit(r) + F.floor((i - F.lit(b)) / F.lit(q)) + 1)
+    return ranked.withColumn(out, tile.cast("bigint")).drop("_tb", "_pid", "_pos")

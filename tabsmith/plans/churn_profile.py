@@ -15,6 +15,7 @@ from tabsmith.operators import profiling as prof
 from tabsmith.operators.prepare import binary_label, split_flag
 from tabsmith.operators.ranking import tile_table
 from tabsmith.plans.sqlbits import corr, rnd, split_flag as sql_split, to_double
+from tabsmith.sources import tables
 from tabsmith.workspace import Workspace
 
 SUBSCRIBERS = "telco_subscribers"
@@ -292,11 +293,10 @@ FROM p"""
 def shape_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     """Table size and the five rows with the smallest customerID."""
     df = subscribers(spark, source_dir)
-    n_rows = df.count()
-    head = df.orderBy(F.col("customerID").asc_nulls_last()).limit(5)
+    n_rows, n_columns, head = tables.shape_preview(df, "customerID", 5)
     return head.select(
         F.lit(n_rows).cast("bigint").alias("n_rows"),
-        F.lit(len(df.columns)).cast("int").alias("n_columns"),
+        F.lit(n_columns).cast("int").alias("n_columns"),
         *df.columns,
     ).orderBy(F.col("customerID").asc_nulls_last())
 

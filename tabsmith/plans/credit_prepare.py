@@ -15,6 +15,7 @@ from tabsmith.functions.casting import to_type
 from tabsmith.operators import profiling as prof
 from tabsmith.operators.prepare import add_row_totals, retype_columns, split_flag
 from tabsmith.plans.sqlbits import split_flag as sql_split, to_bigint, to_double
+from tabsmith.sources import tables
 from tabsmith.workspace import Workspace
 
 HOLDERS = "card_holders"
@@ -110,9 +111,7 @@ def column_types(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Reads only the schema: the plan is analysed, no data row is scanned.
     """
-    view = feature_view_frame(raw_holders(spark, source_dir))
-    rows = [(f.name, f.dataType.simpleString(), i) for i, f in enumerate(view.schema.fields, start=1)]
-    return spark.createDataFrame(rows, "column_name string, data_type string, ordinal_position int")
+    return tables.column_types(feature_view_frame(raw_holders(spark, source_dir)))
 
 
 COLUMN_TYPES_SQL = f"""

@@ -195,3 +195,29 @@ def manifest(classified: DataFrame) -> DataFrame:
         F.count_if(data & F.col("good")).cast("bigint").alias("good_rows"),
         F.count_if(data & ~F.col("good")).cast("bigint").alias("bad_rows"),
     )
+
+
+def read_zipped_csv(
+    spark,
+    path: str,
+    columns: list[str],
+    types: dict[str, str] | None = None,
+    integer_cols: list[str] | None = None,
+    decimal_cols: list[str] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """(good rows, rejected lines) of the ``*.zip`` archives under ``path``.
+
+    Archives are listed and read with the ``binaryFile`` source, so each one
+    is opened by one executor task.  Good rows carry source_path, member and
+    line_number before the named columns.
+    """
+    archives = (
+        spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").option("recursiveFileLookup", "true").load(path)
+    )
+    lines = classify(
+        archive_lines(archives, "path", "modificationTime"), columns, integer_cols or [], decimal_cols or []
+    )
+    key = ["source_path", "member", "line_number"]
+    good = lines.filter(F.col("good")).select(*key, *typed_fields(columns, types or {}))
+    bad = lines.filter((F.col("kind") == "data") & ~F.col("good")).select(*key, "reason", "line")
+    return good, bad
