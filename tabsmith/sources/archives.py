@@ -86,31 +86,45 @@ def split_csv_line(line: str) -> tuple[list[str] | None, bool]:
             i = j + 1
 
 
-def _read_members(content: bytes) -> list[tuple[str, str]] | None:
-    """(name, text) of every ``*.csv`` member, or None when the archive does not open."""
+def _open_archive(content: bytes) -> tuple[zipfile.ZipFile, list[zipfile.ZipInfo]] | None:
+    """The archive and its ``*.csv`` members, or None when it does not open.
+
+    ``testzip`` decompresses every member once to check its CRC without
+    keeping it, so a truncated or corrupt upload is rejected before any of
+    its lines is emitted.
+    """
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as zf:
-            out = []
-            for info in zf.infolist():
-                if info.is_dir() or not info.filename.lower().endswith(".csv"):
-                    continue
-                out.append((info.filename, zf.read(info).decode("utf-8", errors="replace")))
-            return out
+        zf = zipfile.ZipFile(io.BytesIO(content))
+        if zf.testzip() is not None:
+            return None
+        members = [i for i in zf.infolist() if not i.is_dir() and i.filename.lower().endswith(".csv")]
+        return zf, members
     except (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, NotImplementedError, RuntimeError):
         return None
 
 
+def _member_lines(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> Iterator[str]:
+    """Physical lines of one member, decompressed as a stream (split on LF only)."""
+    with zf.open(info) as raw:
+        for chunk in raw:
+            yield chunk.decode("utf-8", errors="replace").removesuffix("\n").removesuffix("\r")
+
+
 def _archive_rows(path: str, mtime, content: bytes) -> Iterator[tuple]:
-    members = _read_members(content) if content is not None else None
-    if members is None:
+    opened = _open_archive(content) if content is not None else None
+    if opened is None:
         yield (path, mtime, None, False, "unreadable", None, None, None, None)
         return
-    for name, text in members:
+    zf, members = opened
+    for info in members:
+        name = info.filename
         yield (path, mtime, name, True, "member", None, None, None, None)
-        lines = text.split("\n")
-        header = lines[0].removesuffix("\r").removeprefix(_BOM)
-        for number, raw in enumerate(lines[1:], start=2):
-            line = raw.removesuffix("\r").removeprefix(_BOM)
+        header = None
+        for number, text in enumerate(_member_lines(zf, info), start=1):
+            line = text.removeprefix(_BOM)
+            if number == 1:
+                header = line
+                continue
             if not line.strip() or line == header:
                 continue
             fields, ok = split_csv_line(line)
