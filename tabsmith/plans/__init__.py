@@ -2,6 +2,6 @@
 
 ``source_dir`` is a folder holding the raw tables as ``<name>.parquet``.
 Jobs that store tables or models do so in the :class:`~tabsmith.Workspace`
-of that folder.  Reference SQL for a job, where one can state its result,
-sits beside the job as a module constant named for what it computes.
+of that folder.  Expected-result SQL for a job, where one can state its result, sits
+beside the job as a module constant named for what it computes.
 """

@@ -1,4 +1,4 @@
-"""Small SQL fragments shared by the reference queries (DuckDB dialect)."""
+"""Small SQL fragments shared by the expected-result queries (DuckDB dialect)."""
 
 
 def rnd(expr: str, digits: int) -> str:

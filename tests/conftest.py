@@ -79,7 +79,7 @@ def rows_of(df) -> list[tuple]:
 
 
 def assert_same_rows(spark_df, sql: str, con, ordered: bool = False) -> None:
-    """The Spark result equals the reference SQL result, as a bag (or sequence) of rows."""
+    """The Spark result equals the expected-result SQL, as a bag (or sequence) of rows."""
     got = rows_of(spark_df)
     cur = con.execute(sql)
     want = [tuple(_norm(x) for x in r) for r in cur.fetchall()]

@@ -1,4 +1,4 @@
-"""Every job with reference SQL equals that SQL run by DuckDB over the same raw tables."""
+"""Every job with expected-result SQL equals that SQL run by DuckDB over the same raw tables."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from tabsmith.plans import churn_model, churn_profile, credit_prepare, credit_pr
 
 from .conftest import assert_same_rows, data_root, duck
 
-# (job, reference SQL, whether row order is part of the result)
+# (job, expected-result SQL, whether row order is part of the result)
 CASES = [
     (churn_profile.customer_count, churn_profile.CUSTOMER_COUNT_SQL, False),
     (churn_profile.null_audit, churn_profile.NULL_AUDIT_SQL, False),
@@ -61,7 +61,7 @@ def scale(request):
 
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__module__.split(".")[-1] + "." + c[0].__name__ for c in CASES])
-def test_job_equals_reference_sql(spark, scale, job, sql, ordered):
+def test_job_equals_expected_sql(spark, scale, job, sql, ordered):
     con = duck(scale)
     assert_same_rows(job(spark, os.path.join(data_root(), scale)), sql, con, ordered)
 
