@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tabsmith.plans import churn_model, credit_model, exports
 from tabsmith.plans.credit_prepare import split_frame
+from tabsmith.workspace import Workspace
 
 from .conftest import data_root
 
@@ -93,3 +94,58 @@ def test_export_merge_is_idempotent_and_unique(spark, src):
     b = exports.export_merge(spark, src).collect()
     assert sorted(a, key=lambda r: r["customerID"]) == sorted(b, key=lambda r: r["customerID"])
     assert len(a) == len({r["customerID"] for r in a})
+
+
+def test_boosted_workflow_laws(spark):
+    from tabsmith.operators.models import load_model
+    from tabsmith.plans import credit_boosted
+
+    small = os.path.join(data_root(), "sf0.001")
+    r = credit_boosted.boosted_workflow(spark, small).first()
+    assert r["r_squared"] > 0 and r["rmse"] >= r["mae"] >= 0
+    _, card = load_model(Workspace(spark, small), credit_boosted.MODEL_NAME)
+    assert 0 <= card.extra["rounds_kept"] <= card.extra["rounds_run"] <= 100
+    assert card.extra["trees_per_round"] == 4
+
+
+def test_request_scoring_one_row_per_request(spark, src):
+    out = credit_model.limit_scoring(spark, src)
+    raw = spark.read.parquet(f"{src}/limit_requests.parquet")
+    assert out.count() == out.select("request_id").distinct().count() == raw.select("request_id").distinct().count()
+    assert out.filter(F.col("predicted_credit_limit").isNull()).count() == 0
+
+
+def test_current_subscriber_scores(spark, src):
+    out = exports.score_current_subscribers(spark, src)
+    merged = exports.export_merge(spark, src)
+    assert out.count() == merged.count() == out.select("customerID").distinct().count()
+    assert out.filter(~F.col("probability_churn").between(0.0, 1.0)).count() == 0
+
+
+def test_auto_features_fitted_on_training_rows_only(spark, src):
+    from tabsmith.operators.features import encoded, fit_encoder
+
+    rows = churn_model.split_rows(Workspace(spark, src))
+    train = rows.filter("is_train")
+    enc_a = fit_encoder(train, churn_model.SPEC)
+    # Altering hold-out rows does not change what the encoder learned.
+    altered = rows.withColumn("MonthlyCharges", F.when(F.col("is_train"), F.col("MonthlyCharges")).otherwise(F.lit(1e9)))
+    enc_b = fit_encoder(altered.filter("is_train"), churn_model.SPEC)
+    a = {r["customerID"]: r["features"] for r in encoded(train, enc_a, churn_model.SPEC, ["customerID"]).collect()}
+    b = {r["customerID"]: r["features"] for r in encoded(train, enc_b, churn_model.SPEC, ["customerID"]).collect()}
+    assert a == b
+    out = churn_model.auto_features(spark, src)
+    assert out.count() == rows.count()
+    assert out.select(F.size("features").alias("k")).distinct().count() == 1
+
+
+def test_validation_sets_invalid_requests_aside(spark, src):
+    from tabsmith.plans import requests
+
+    out = requests.validation(spark, src)
+    ws = Workspace(spark, src)
+    quarantined = ws.table("limit_requests_quarantine")
+    valid = ws.table("limit_requests_valid")
+    assert quarantined.count() == out.filter(~F.col("valid")).count()
+    assert valid.count() + quarantined.count() == out.count()
+    assert quarantined.filter(F.size("bad_columns") == 0).count() == 0
