@@ -62,12 +62,19 @@ def split_flag(key: Column | str, fraction: float = 0.7, seed: str | int = 42) -
 
 def train_test_split(
     df: DataFrame,
-    key: str,
+    key: str | None,
     fraction: float = 0.7,
     seed: str | int = 42,
     out: str = "is_train",
 ) -> DataFrame:
-    """Append ``is_train``: TRUE trains, FALSE is held out.  All rows of a key share the flag."""
+    """Append ``is_train``: TRUE trains, FALSE is held out.
+
+    With a key, all rows of a key share the flag and the flag never changes.
+    Without one, each row draws ``rand(seed)``; that draw depends on the
+    partitioning, so store the result as a table before using the flag twice.
+    """
+    if key is None:
+        return df.withColumn(out, F.rand(int(seed) if str(seed).isdigit() else hash(seed)) < F.lit(float(fraction)))
     return df.withColumn(out, split_flag(key, fraction, seed))
 
 
