@@ -6,6 +6,7 @@ with a single partially-aggregated shuffle; no operator sorts the table.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -74,7 +75,8 @@ def train_test_split(
     partitioning, so store the result as a table before using the flag twice.
     """
     if key is None:
-        return df.withColumn(out, F.rand(int(seed) if str(seed).isdigit() else hash(seed)) < F.lit(float(fraction)))
+        numeric_seed = int(hashlib.md5(str(seed).encode()).hexdigest()[:8], 16)
+        return df.withColumn(out, F.rand(numeric_seed) < F.lit(float(fraction)))
     return df.withColumn(out, split_flag(key, fraction, seed))
 
 

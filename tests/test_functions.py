@@ -60,3 +60,10 @@ def test_safe_corr_constant_and_short_inputs_are_null(spark):
     df = spark.createDataFrame([(1.0, 5.0, 1.0), (2.0, 5.0, None), (3.0, 5.0, None)], "y double, c double, s double")
     row = df.agg(safe_corr("y", "c").alias("const"), safe_corr("y", "s").alias("short"), safe_corr("y", "y").alias("self")).first()
     assert row["const"] is None and row["short"] is None and abs(row["self"] - 1.0) < 1e-12
+
+
+def test_keyless_split_is_seeded(spark):
+    df = spark.range(1000).repartition(1)
+    a = [r[0] for r in train_test_split(df, None, seed="s").collect()]
+    b = [r[0] for r in train_test_split(df, None, seed="s").collect()]
+    assert a == b and 0.6 < sum(a) / len(a) < 0.8
