@@ -64,6 +64,6 @@ def test_safe_corr_constant_and_short_inputs_are_null(spark):
 
 def test_keyless_split_is_seeded(spark):
     df = spark.range(1000).repartition(1)
-    a = [r[0] for r in train_test_split(df, None, seed="s").collect()]
-    b = [r[0] for r in train_test_split(df, None, seed="s").collect()]
+    a = [r["is_train"] for r in train_test_split(df, None, seed="s").collect()]
+    b = [r["is_train"] for r in train_test_split(df, None, seed="s").collect()]
     assert a == b and 0.6 < sum(a) / len(a) < 0.8
