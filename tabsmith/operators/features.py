@@ -75,16 +75,6 @@ def encoding_stages(spec: FeatureSpec, out: str = FEATURES) -> list:
     return stages
 
 
-def working_columns(spec: FeatureSpec) -> list[str]:
-    """Intermediate columns the encoding stages add, dropped from final outputs."""
-    cols = []
-    for c in spec.numeric:
-        cols += [f"__num_{c}", f"__imp_{c}"]
-    for c in spec.categorical:
-        cols += [f"__cat_{c}", f"__idx_{c}", f"__ohe_{c}"]
-    return cols
-
-
 def slot_names(model: PipelineModel, spec: FeatureSpec) -> list[tuple[str, str | None]]:
     """(source column, category or None) of each slot of the feature vector, in order."""
     slots: list[tuple[str, str | None]] = [(c, None) for c in spec.numeric]

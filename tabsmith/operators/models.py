@@ -20,8 +20,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsmith.functions.numeric import safe_ratio
-from tabsmith.operators.features import FEATURES, FeatureSpec, encoding_stages, slot_names, working_columns
+from tabsmith.operators.features import FEATURES, FeatureSpec, encoding_stages, slot_names
 from tabsmith.workspace import Workspace
 
 PREDICTION = "_prediction"

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsmith.functions.casting import strict_double
-from tabsmith.functions.numeric import round_half_away
 from tabsmith.operators import profiling as prof
 from tabsmith.operators.prepare import binary_label, split_flag
 from tabsmith.operators.ranking import tile_table
