@@ -122,21 +122,27 @@ def merge_current(candidates: DataFrame) -> DataFrame:
 CURRENT_COLUMNS = ["customerID", "export_month", *[c for c in SUBSCRIBER_COLUMNS if c != "customerID"]]
 
 
-def export_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Upsert the latest export row of each subscriber into ``subscribers_current``.
-
-    The stored table keeps the ordering keys, so merging again with the same
-    archives changes nothing and a new archive only replaces the rows of its
-    own subscribers.  The merged result is checkpointed before it replaces
-    the table it was read from.
+def merge_into_current(ws: Workspace, archives: DataFrame) -> DataFrame:
+    """Upsert the latest export row of each subscriber in ``archives`` into ``subscribers_current``.
+
+    The stored table keeps the ordering keys, so merging the same archives
+    again changes nothing, and merging new archives only replaces the rows of
+    subscribers they contain (when their rows are later by export month, then
+    archive time, path, member and line).  The merged result is checkpointed
+    before it replaces the table it was read from.
     """
-    ws = Workspace(spark, source_dir)
-    candidates = current_candidates(classified_lines(_archives(ws)))
+    candidates = current_candidates(classified_lines(archives))
     if ws.has_table(CURRENT_TABLE) or _table_files_exist(ws):
         stored = ws.table(CURRENT_TABLE).select(*candidates.columns)
         candidates = candidates.unionByName(stored)
     merged = ws.checkpoint(merge_current(candidates))
-    return ws.save_table(merged, CURRENT_TABLE).select(*CURRENT_COLUMNS)
+    return ws.save_table(merged, CURRENT_TABLE)
+
+
+def export_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One current row per subscriber from all delivered exports, upserted into ``subscribers_current``."""
+    ws = Workspace(spark, source_dir)
+    return merge_into_current(ws, _archives(ws)).select(*CURRENT_COLUMNS)
 
 
 def _table_files_exist(ws: Workspace) -> bool:

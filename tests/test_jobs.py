@@ -149,3 +149,19 @@ def test_validation_sets_invalid_requests_aside(spark, src):
     assert quarantined.count() == out.filter(~F.col("valid")).count()
     assert valid.count() + quarantined.count() == out.count()
     assert quarantined.filter(F.size("bad_columns") == 0).count() == 0
+
+
+def test_merging_new_archives_only_touches_their_subscribers(spark, src):
+    archives = spark.read.parquet(f"{src}/churn_archives.parquet")
+    months = sorted(r[0] for r in archives.select(exports.export_month("path")).distinct().collect())
+    older = archives.filter(exports.export_month("path") < months[-1])
+    newer = archives.filter(exports.export_month("path") == months[-1])
+    ws = Workspace(spark, "/merge/test-source-a")
+    before = {r["customerID"]: r for r in exports.merge_into_current(ws, older).collect()}
+    after = {r["customerID"]: r for r in exports.merge_into_current(ws, newer).collect()}
+    in_newer = {r["customerID"] for r in exports.current_candidates(exports.classified_lines(newer)).collect()}
+    assert all(after[k] == v for k, v in before.items() if k not in in_newer)
+    whole = {r["customerID"]: r for r in exports.merge_into_current(Workspace(spark, "/merge/test-source-b"), archives).collect()}
+    assert after == whole
+    again = {r["customerID"]: r for r in exports.merge_into_current(ws, newer).collect()}
+    assert again == after
