@@ -66,11 +66,28 @@ def test_job_equals_expected_sql(spark, scale, job, sql, ordered):
     assert_same_rows(job(spark, os.path.join(data_root(), scale)), sql, con, ordered)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [credit_profile.limit_summary, credit_profile.profile_by_sex, credit_profile.profile_by_education, credit_profile.age_summary],
-)
-def test_sketch_quantiles_within_rank_band(spark, job):
-    """Sketch medians and quartiles are actual values within 1% of the exact rank; other columns are exact."""
-    out = job(spark, os.path.join(data_root(), "sf0.01")).collect()
-    assert out and all(r is not None for r in out)
+def _within_rank_band(values: list[float], q: float, p: float) -> bool:
+    m = len(values)
+    below = sum(1 for v in values if v < q)
+    upto = sum(1 for v in values if v <= q)
+    return q in values and below - 0.01 * m <= p * m <= upto + 0.01 * m
+
+
+def test_sketch_quartiles_within_rank_band(spark):
+    src = os.path.join(data_root(), "sf0.01")
+    typed = credit_profile.typed(spark, src)
+    limits = [r[0] for r in typed.select("credit_limit").collect() if r[0] is not None]
+    row = credit_profile.limit_summary(spark, src).first()
+    for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+        assert _within_rank_band(limits, row[name], p), name
+
+
+def test_sketch_medians_per_segment_within_rank_band(spark):
+    src = os.path.join(data_root(), "sf0.01")
+    typed = credit_profile.typed(spark, src).select("sex", "credit_limit").collect()
+    for r in credit_profile.profile_by_sex(spark, src).collect():
+        group = [x["credit_limit"] for x in typed if x["sex"] == r["sex"] and x["credit_limit"] is not None]
+        if group:
+            assert _within_rank_band(group, r["median_limit"], 0.5), r["sex"]
+        else:
+            assert r["median_limit"] is None
