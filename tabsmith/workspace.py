@@ -18,14 +18,11 @@ tables and models never mix.
 from __future__ import annotations
 
 import hashlib
-import logging
 import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-log = logging.getLogger(__name__)
-
 
 def _join(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *[p.strip("/") for p in parts]])
