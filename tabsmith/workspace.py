@@ -86,10 +86,6 @@ class Workspace:
         full = self.table_name(name)
         if not self.spark.catalog.tableExists(full):
             self.spark.catalog.createTable(full, path=self.table_path(name), source="parquet")
-            try:
-                self.spark.sql(f"MSCK REPAIR TABLE {full}")
-            except Exception:  # unpartitioned tables have nothing to repair
-                pass
         return self.spark.table(full)
 
     def has_table(self, name: str) -> bool:
