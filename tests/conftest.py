@@ -85,6 +85,10 @@ def assert_same_rows(spark_df, sql: str, con, ordered: bool = False) -> None:
     want = [tuple(_norm(x) for x in r) for r in cur.fetchall()]
     names = [d[0] for d in cur.description]
     assert spark_df.columns == names, (spark_df.columns, names)
+    for i, name in enumerate(names):
+        kinds_got = {type(r[i]).__name__ for r in got if r[i] is not None}
+        kinds_want = {type(r[i]).__name__ for r in want if r[i] is not None}
+        assert kinds_got == kinds_want or not kinds_got or not kinds_want, (name, kinds_got, kinds_want)
     if not ordered:
         got, want = sorted(got, key=_sort_key), sorted(want, key=_sort_key)
     assert got == want
