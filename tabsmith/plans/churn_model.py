@@ -79,9 +79,13 @@ SELECT churn_label, rows, (SELECT sum(rows) FROM t) / (2.0 * rows) AS weight FRO
 
 
 def classifier_workflow(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Train and store the weighted logistic model; report hold-out AUC, accuracy, precision, recall, F1."""
+    """Train and store the weighted logistic model; report hold-out AUC, accuracy, precision, recall, F1.
+
+    The split is a projection of the raw table; the solver caches its own
+    training instances, so no intermediate table is written.
+    """
     ws = Workspace(spark, source_dir)
-    split = ws.save_table(split_rows(ws), SPLIT_TABLE)
+    split = split_rows(ws)
     model, card = train_classifier(ws, split)
     holdout = split.filter(~F.col("is_train"))
     return classification_metrics(score(model, card, holdout, "_s", probability=True), LABEL, "_s")
