@@ -30,8 +30,14 @@ from tabsmith.workspace import ensure_checkpoint_dir
 _BUCKET = "_range"
 
 
-def _ranges(spark) -> int:
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+# Histogram rows per value range: one range is sorted by one task.
+ROWS_PER_RANGE = 1_000_000
+
+
+def _ranges(spark, rows: int) -> int:
+    """Ranges for ``rows`` histogram rows: enough to keep each near ROWS_PER_RANGE, at most the shuffle width."""
+    width = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(1, min(width, -(-rows // ROWS_PER_RANGE)))
 
 
 # Up to this many cuts, the range index is a balanced CASE tree (code-generated);
@@ -84,7 +90,7 @@ def prefix_sums(
     if not materialised:
         ensure_checkpoint_dir(spark)
         hist = hist.checkpoint(eager=True)
-    n_ranges = ranges or _ranges(spark)
+    n_ranges = ranges or _ranges(spark, hist.count())
     cuts: list = []
     if n_ranges > 1:
         probs = [i / n_ranges for i in range(1, n_ranges)]
@@ -236,7 +242,8 @@ def ntile(df: DataFrame, value: str, k: int, out: str = "tile") -> DataFrame:
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n_parts = _ranges(spark)
+    # Keep the input's own parallelism: its splits already reflect the data size.
+    n_parts = max(1, df.rdd.getNumPartitions())
     keyed = df.withColumn("_tb", F.monotonically_increasing_id())
     order = [F.col(value).asc_nulls_first(), F.col("_tb")]
     ranked = (
