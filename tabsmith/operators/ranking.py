@@ -83,14 +83,16 @@ def prefix_sums(
 
     ``hist`` must hold one row per distinct, non-NULL ``order_col`` value.
     Returns the extended frame and the grand total of each weight.  The
-    histogram is read three times (cuts, range totals, running sums), so it is
-    checkpointed first unless ``materialised`` says the caller already did.
+    histogram is read several times (counts, cuts, range totals, running
+    sums), so it is checkpointed first unless ``materialised`` says the
+    caller already did.
     """
     spark = hist.sparkSession
     if not materialised:
         ensure_checkpoint_dir(spark)
         hist = hist.checkpoint(eager=True)
-    n_ranges = ranges or _ranges(spark, hist.count())
+    stats = hist.agg(F.count(F.lit(1)).alias("_rows"), *[F.sum(w).alias(w) for w in weights]).first()
+    n_ranges = ranges or _ranges(spark, stats["_rows"])
     cuts: list = []
     if n_ranges > 1:
         probs = [i / n_ranges for i in range(1, n_ranges)]
@@ -98,17 +100,20 @@ def prefix_sums(
         cuts = sorted({c for c in (row["c"] or []) if c is not None})
     bucketed = _with_range(hist, order_col, cuts)
 
-    totals_rows = (
-        bucketed.groupBy(_BUCKET).agg(*[F.sum(w).alias(w) for w in weights]).collect()
-    )
-    per_range = {r[_BUCKET]: r for r in totals_rows}
     offsets: dict[str, list[int]] = {w: [] for w in weights}
     grand = {w: 0 for w in weights}
-    for b in range(len(cuts) + 1):
-        for w in weights:
-            offsets[w].append(grand[w])
-            r = per_range.get(b)
-            grand[w] += int(r[w] or 0) if r is not None else 0
+    if not cuts:
+        # One range: its offset is 0 and the totals are the histogram's.
+        offsets = {w: [0] for w in weights}
+        grand = {w: int(stats[w] or 0) for w in weights}
+    else:
+        totals_rows = bucketed.groupBy(_BUCKET).agg(*[F.sum(w).alias(w) for w in weights]).collect()
+        per_range = {r[_BUCKET]: r for r in totals_rows}
+        for b in range(len(cuts) + 1):
+            for w in weights:
+                offsets[w].append(grand[w])
+                r = per_range.get(b)
+                grand[w] += int(r[w] or 0) if r is not None else 0
 
     win = (
         Window.partitionBy(_BUCKET)
