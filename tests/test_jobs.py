@@ -165,3 +165,17 @@ def test_merging_new_archives_only_touches_their_subscribers(spark, src):
     assert after == whole
     again = {r["customerID"]: r for r in exports.merge_into_current(ws, newer).collect()}
     assert again == after
+
+
+def test_one_feature_model_equals_closed_form_fit(spark, src):
+    from tabsmith.operators.features import FeatureSpec
+    from tabsmith.operators.models import fit_linear
+    from tabsmith.plans import credit_profile
+
+    split = split_frame(spark.read.parquet(f"{src}/card_holders.parquet"))
+    rows = split.filter(F.col("is_train") & F.col("total_paid_6m").isNotNull())
+    _, card = fit_linear(rows, "credit_limit", FeatureSpec(["total_paid_6m"]), "one_feature", reg_param=0.0)
+    closed = credit_profile.limit_single_fit(spark, src).first()
+    assert abs(card.weights[0] - closed["slope"]) <= 1e-9 * abs(closed["slope"])
+    assert abs(card.intercept - closed["intercept"]) <= 1e-6 * abs(closed["intercept"])
+    assert card.train_rows == closed["n"]
