@@ -27,6 +27,8 @@ INTEGER_FIELDS = ["SeniorCitizen", "tenure"]
 DECIMAL_FIELDS = ["MonthlyCharges"]
 FIELD_TYPES = {"SeniorCitizen": "bigint", "tenure": "bigint", "MonthlyCharges": "double"}
 LINE_KEY = ["source_path", "member", "line_number"]
+# Unreadable archive paths named in the load log (all of them are in the manifest).
+REPORTED_PATHS = 100
 LOADED_TABLE, QUARANTINE_TABLE, CURRENT_TABLE = "telco_churn", "telco_churn_quarantine", "subscribers_current"
 # Ordering keys kept in the current-subscriber table so later merges can compare.
 MERGE_ORDER = ["export_month", "modification_time", "source_path", "member", "line_number"]
@@ -70,12 +72,17 @@ def archive_load(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = ws.checkpoint(classified_lines(_archives(ws)))
     ws.save_table(bad_rows(lines), QUARANTINE_TABLE)
     loaded = ws.save_table(good_rows(lines), LOADED_TABLE)
-    unreadable = [r["source_path"] for r in lines.filter(F.col("kind") == "unreadable").select("source_path").collect()]
-    for path in unreadable:
-        log.warning("archive does not open: %s", path)
-    counts = lines.agg(F.count_if(F.col("good")).alias("good"), F.count_if(F.col("reason").isNotNull()).alias("bad")).first()
-    log.info("loaded %d rows x %d columns into %s; %d lines quarantined; %d archives unreadable",
-             counts["good"], len(loaded.columns), LOADED_TABLE, counts["bad"], len(unreadable))
+    counts = lines.agg(
+        F.count_if(F.col("good")).alias("good"),
+        F.count_if(F.col("reason").isNotNull()).alias("bad"),
+        F.count_if(F.col("kind") == "unreadable").alias("unreadable"),
+    ).first()
+    if counts["unreadable"]:
+        # The log names a bounded sample; the manifest job lists every archive.
+        sample = lines.filter(F.col("kind") == "unreadable").select("source_path").limit(REPORTED_PATHS).collect()
+        log.warning("%d archives do not open, e.g. %s", counts["unreadable"], ", ".join(r[0] for r in sample))
+    log.info("loaded %d rows x %d columns into %s; %d lines quarantined",
+             counts["good"], len(loaded.columns), LOADED_TABLE, counts["bad"])
     return loaded
 
 
