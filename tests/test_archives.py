@@ -104,3 +104,24 @@ def test_load_and_quarantine_cover_every_line(spark):
     assert keys.distinct().count() == n_good + n_bad
     laws = manifest(lines).filter(F.col("good_rows") + F.col("bad_rows") != F.col("data_lines")).count()
     assert laws == 0
+
+
+def test_load_job_with_an_unreadable_archive(spark, tmp_path):
+    """A made-up source folder: one good archive and one truncated upload."""
+    import datetime
+
+    from tabsmith.plans import exports
+
+    member = "\n".join([HEADER, _row(cid="0007-GGGGG"), _row(cid="0008-HHHHH", tenure="x")]).encode("utf-8")
+    good_zip = _zip({"export_202603_1.csv": member})
+    t = datetime.datetime(2026, 3, 31)
+    spark.createDataFrame(
+        [("landing/subscriber_exports/2026-03/batch_000009.zip", t, len(good_zip), good_zip),
+         ("landing/subscriber_exports/2026-03/batch_000010.zip", t, 10, good_zip[:10])],
+        "path string, modification_time timestamp, length bigint, content binary",
+    ).write.parquet(str(tmp_path / "churn_archives.parquet"))
+    loaded = exports.archive_load(spark, str(tmp_path))
+    assert [r["customerID"] for r in loaded.collect()] == ["0007-GGGGG"]
+    m = {r["path"][-10:]: r for r in exports.archive_manifest(spark, str(tmp_path)).collect()}
+    assert m["000010.zip"]["readable"] is False and m["000010.zip"]["member"] is None
+    assert (m["000009.zip"]["good_rows"], m["000009.zip"]["bad_rows"]) == (1, 1)
