@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabsmith.plans.exports import bad_rows, classified_lines, good_rows
+from tabsmith.plans.exports import bad_rows, classified_lines, good_rows, merge_into_current
 from tabsmith.streaming.sinks import read_batches, write_batch
+from tabsmith.workspace import Workspace
 
 # Files older than this, relative to the newest file seen, would be skipped by
 # the file source; archives may land weeks late, so keep it wide.
@@ -60,3 +61,21 @@ def start_ingest(
 
 def ingested_rows(spark: SparkSession, rows_path: str, schema: str) -> DataFrame:
     return read_batches(spark, rows_path, schema).drop("batch_id")
+
+
+def start_current_upsert(
+    archives: DataFrame, ws: Workspace, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Keep ``subscribers_current`` of workspace ``ws`` up to date as archives land.
+
+    Each micro-batch's archives are parsed and upserted by customerID with
+    the export ordering (month, archive time, path, member, line).  The
+    upsert keeps the greatest row per subscriber, so replaying a batch after
+    a failure leaves the table unchanged.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        merge_into_current(ws, batch)
+
+    writer = archives.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
