@@ -179,3 +179,21 @@ def test_one_feature_model_equals_closed_form_fit(spark, src):
     assert abs(card.weights[0] - closed["slope"]) <= 1e-9 * abs(closed["slope"])
     assert abs(card.intercept - closed["intercept"]) <= 1e-6 * abs(closed["intercept"])
     assert card.train_rows == closed["n"]
+
+
+def test_request_scores_do_not_depend_on_other_requests(spark, src):
+    from tabsmith.plans.requests import unique_requests
+
+    model, card = credit_model.linear_model(Workspace(spark, src))
+    requests = unique_requests(spark.read.parquet(f"{src}/limit_requests.parquet"))
+    full = {r["request_id"]: r["predicted_credit_limit"] for r in credit_model.score_requests(model, card, requests).collect()}
+    part = credit_model.score_requests(model, card, requests.filter(F.col("channel") == "branch")).collect()
+    assert part and all(full[r["request_id"]] == r["predicted_credit_limit"] for r in part)
+
+
+def test_equal_churn_features_give_equal_probabilities(spark, src):
+    out = churn_model.predict_holdout(spark, src)
+    feats = churn_model.CHURN_NUMERIC + churn_model.CHURN_CATEGORICAL
+    spread = out.groupBy(*feats).agg(F.countDistinct("probability_churn").alias("k"))
+    assert spread.filter(F.col("k") > 1).count() == 0
+    assert out.filter(F.col("probability_churn").isNull()).count() == 0
