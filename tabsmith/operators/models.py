@@ -151,6 +151,18 @@ def load_model(ws: Workspace, name: str) -> tuple[PipelineModel, ModelCard]:
     return PipelineModel.load(f"{path}/pipeline"), card
 
 
+def load_or_train(ws: Workspace, name: str, train) -> tuple[PipelineModel, ModelCard]:
+    """Load model ``name``; when it is missing or unreadable (an interrupted save), call ``train`` and load again.
+
+    ``train(ws)`` must fit the model and store it under ``name``.
+    """
+    try:
+        return load_model(ws, name)
+    except Exception:
+        train(ws)
+        return load_model(ws, name)
+
+
 def has_model(ws: Workspace, name: str) -> bool:
     try:
         load_card(ws.spark, ws.model_path(name))

@@ -16,7 +16,7 @@ from tabsmith.functions.numeric import round_half_away, safe_ratio
 from tabsmith.operators.explain import global_attribution, local_explanations
 from tabsmith.operators.features import FeatureSpec, encoded, fit_encoder
 from tabsmith.operators.metrics import classification_metrics
-from tabsmith.operators.models import ModelCard, decision, fit_logistic, has_model, load_model, save_model, score
+from tabsmith.operators.models import ModelCard, decision, fit_logistic, load_or_train, save_model, score
 from tabsmith.plans.churn_profile import PREPARED_SQL, SUBSCRIBERS, with_model_columns
 from tabsmith.plans.sqlbits import rnd
 from tabsmith.workspace import Workspace
@@ -49,9 +49,7 @@ def train_classifier(ws: Workspace, split: DataFrame | None = None) -> tuple[Pip
 
 def classifier(ws: Workspace) -> tuple[PipelineModel, ModelCard]:
     """The stored churn model, trained first when the workspace has none."""
-    if not has_model(ws, MODEL_NAME):
-        train_classifier(ws)
-    return load_model(ws, MODEL_NAME)
+    return load_or_train(ws, MODEL_NAME, train_classifier)
 
 
 # -------------------------------------------------------------------- jobs

@@ -71,3 +71,25 @@ def test_explanations_add_up_and_reload_scores_identically(spark):
     loaded, loaded_card = load_model(ws, "toy_lin")
     again = {r["id"]: r["p"] for r in score(loaded, loaded_card, rows, "p").collect()}
     assert again == pred and loaded_card == card
+
+
+def test_unreadable_stored_model_is_retrained(spark):
+    from tabsmith.operators.models import load_or_train
+
+    train, _ = _toy_frames(spark)
+    spec = FeatureSpec(["num"], ["cat"])
+    ws = Workspace(spark, "/models/broken-source")
+    calls = []
+
+    def retrain(w):
+        calls.append(1)
+        model, card = fit_linear(train.withColumn("y", F.col("y").cast("double")), "y", spec, "half_saved")
+        save_model(w, model, card)
+
+    # Only the card is present, as after an interrupted save.
+    _, card = fit_linear(train.withColumn("y", F.col("y").cast("double")), "y", spec, "half_saved")
+    spark.createDataFrame([(card.to_json(),)], "card string").write.mode("overwrite").text(ws.model_path("half_saved") + "/card")
+    model, loaded = load_or_train(ws, "half_saved", retrain)
+    assert calls == [1] and loaded.name == "half_saved"
+    model, loaded = load_or_train(ws, "half_saved", retrain)
+    assert calls == [1]
