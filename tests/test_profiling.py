@@ -61,3 +61,21 @@ def test_segment_rates_match_single_reports(spark):
     )
     combined = {(r["dimension"], r["value"]): r["total"] for r in prof.segment_rates(df, ["gender", "s"], "Churn", "Yes").collect()}
     assert combined == {("gender", "F"): 2, ("gender", "M"): 1, ("gender", None): 1, ("s", "0"): 2, ("s", "1"): 2}
+
+
+def test_segment_without_measures_has_null_mean_and_median(spark):
+    df = spark.createDataFrame(
+        [(1, 100.0, 0), (1, 300.0, 1), (2, None, 0), (None, 50.0, None)], "sex bigint, limit double, d bigint"
+    )
+    rows = {r["sex"]: r for r in prof.segment_profile(df, "sex", "limit", "d").collect()}
+    assert rows[2]["mean_limit"] is None and rows[2]["median_limit"] is None
+    assert rows[1]["default_rate_percent"] == 50.0 and rows[None]["default_rate_percent"] is None
+    assert sum(r["amount"] for r in rows.values()) == 4
+
+
+def test_band_shares_sum_to_100(spark):
+    df = spark.createDataFrame([(float(a), 1.0) for a in (18, 25, 33, 41, 47, 52, 64, 70)] + [(None, 2.0)], "age double, m double")
+    rows = prof.band_profile(df, "age", [30, 40, 50, 60], ["a", "b", "c", "d", "e"], "m").collect()
+    assert [r["age_group"] for r in rows] == ["a", "b", "c", "d", "e"]
+    assert abs(sum(r["percent"] for r in rows) - 100.0) < 0.05
+    assert rows[-1]["amount"] == 3

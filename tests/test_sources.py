@@ -65,3 +65,11 @@ def test_row_ntile_matches_window_counts(spark):
     bounds = got.groupBy("tile").agg(F.min("v").alias("lo"), F.max("v").alias("hi")).orderBy("tile").collect()
     assert all((a["hi"] or float("-inf")) <= (b["lo"] if b["lo"] is not None else float("inf")) for a, b in zip(bounds, bounds[1:]))
     assert got.count() == len(values)
+
+
+def test_read_csv_with_schema(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    with open(os.path.join(folder, "b.csv"), "w") as fh:
+        fh.write("id,amount\n1,2.5\n2,oops\n")
+    df = tables.read_csv(spark, folder, "id bigint, amount double")
+    assert sorted(tuple(r) for r in df.collect()) == [(1, 2.5), (2, None)]
