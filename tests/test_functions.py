@@ -67,3 +67,43 @@ def test_keyless_split_is_seeded(spark):
     a = [r["is_train"] for r in train_test_split(df, None, seed="s").collect()]
     b = [r["is_train"] for r in train_test_split(df, None, seed="s").collect()]
     assert a == b and 0.6 < sum(a) / len(a) < 0.8
+
+
+def test_latest_per_key_with_hot_key_and_ties(spark):
+    import random
+
+    from tabsmith.operators.prepare import latest_per_key
+
+    rng = random.Random(4)
+    # A hot key holds a third of the rows; order ties are broken by the second column.
+    rows = [(1 if i % 3 == 0 else rng.randint(2, 60), rng.randint(0, 5), i, f"v{i}") for i in range(900)]
+    df = spark.createDataFrame(rows, "k bigint, t bigint, seq bigint, payload string")
+    got = {r["k"]: tuple(r) for r in latest_per_key(df, "k", ["t", "seq"]).collect()}
+    want = {}
+    for r in rows:
+        if r[0] not in want or (r[1], r[2]) > (want[r[0]][1], want[r[0]][2]):
+            want[r[0]] = r
+    assert got == want
+
+
+def test_request_validation_rules(spark):
+    from tabsmith.plans.requests import REQUEST_FEATURES, validate
+
+    # Made-up requests: clean, NULL-only, junk codes, padded numbers and an implausible age.
+    base = {c: "1" for c in REQUEST_FEATURES}
+    base.update({"age": 30.0, **{c: 0.0 for c in REQUEST_FEATURES if c.startswith(("bill_amt", "pay_amt"))}})
+    cases = [
+        dict(base, request_id=1),
+        dict(base, request_id=2, sex=None, pay_0=None),
+        dict(base, request_id=3, sex="F", pay_3="n/a"),
+        dict(base, request_id=4, education_level=" 2 ", pay_2="-1"),
+        dict(base, request_id=5, age=999.0),
+    ]
+    schema = "request_id bigint, " + ", ".join(
+        f"{c} {'double' if c == 'age' or c.startswith(('bill_amt', 'pay_amt')) else 'string'}" for c in REQUEST_FEATURES
+    )
+    df = spark.createDataFrame([tuple(c[k] for k in ["request_id", *REQUEST_FEATURES]) for c in cases], schema)
+    out = {r["request_id"]: r for r in validate(df).collect()}
+    assert [out[i]["valid"] for i in range(1, 6)] == [True, True, False, True, True]
+    assert out[3]["bad_columns"] == ["sex", "pay_3"]
+    assert out[2]["null_features"] == 2 and out[1]["null_features"] == 0
