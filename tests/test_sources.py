@@ -73,3 +73,11 @@ def test_read_csv_with_schema(spark):
         fh.write("id,amount\n1,2.5\n2,oops\n")
     df = tables.read_csv(spark, folder, "id bigint, amount double")
     assert sorted(tuple(r) for r in df.collect()) == [(1, 2.5), (2, None)]
+
+
+def test_row_ntile_edge_cases(spark):
+    few = spark.createDataFrame([(i, float(i)) for i in range(3)], "id bigint, v double")
+    assert sorted(r["tile"] for r in ntile(few, "v", 10).collect()) == [1, 2, 3]
+    nulls = spark.createDataFrame([(i, None) for i in range(25)], "id bigint, v double")
+    sizes = sorted(r["n"] for r in ntile(nulls, "v", 10).groupBy("tile").agg(F.count(F.lit(1)).alias("n")).collect())
+    assert sizes == [2] * 5 + [3] * 5
