@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsmith.llm import byte_bpe, near_duplicates, token_files
+from tabsmith.llm import byte_bpe, fingerprints, html_text, line_dedup, near_duplicates, token_files
 from tabsmith.workspace import Workspace
 
 
@@ -15,6 +15,24 @@ def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/documents.parquet")
 
 
+def lines_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many lines each document has, how many it loses as shared ones, and a digest of what stays."""
+    kept = line_dedup.drop_shared_lines(_documents(spark, source_dir))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = html_text.extract_main_text(spark.read.parquet(f"{source_dir}/pages.parquet"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A fingerprint of every document, set against an edited copy's and the next document's."""
+    compared = fingerprints.compare_with_edits(_documents(spark, source_dir))
+    return compared.withColumn("edited", F.sha2("edited", 256)).withColumnRenamed("edited", "edited_sha256")
+
+
 def near_duplicate_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to, and whether it is the one to keep."""
     groups = near_duplicates.near_duplicate_groups(_documents(spark, source_dir))
