@@ -2,8 +2,8 @@
 
 A text is cut by a split pattern into parts, and each part is merged on its
 own: the adjacent pair whose joined bytes have the lowest rank becomes one
-token, the leftmost first, until no pair is in the vocabulary. Parts of a block
-of documents that occur again are merged once. Distinct parts are laid out by
+token, the leftmost first, until no pair is in the vocabulary. Text that occurs
+again is looked up instead. New parts are laid out by
 length as rows of padded matrices; every round merges one pair in each row,
 finds the ranks of the two new pairs in a hash table and drops finished rows.
 
@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tabsmith.llm.ragged import pieces, take
+from tabsmith.llm.ragged import PieceTable, pieces, take
 from tabsmith.llm.words import blocks
 
 #: The split pattern that the 50k byte-level vocabularies were made with.
@@ -175,25 +175,27 @@ def _vocabulary(ranks: bytes) -> Vocabulary:
 
 
 @lru_cache(maxsize=2)
-def _splitter(pattern: str) -> regex.Pattern:
-    return regex.compile(pattern)
+def _table(ranks: bytes, pattern: str) -> PieceTable:
+    """What a worker process has merged so far."""
+    vocabulary, split = _vocabulary(ranks), regex.compile(pattern).findall
 
+    def merged(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        parts: list[str] = []
+        cuts = [0]
+        for text in texts:
+            parts += split(text)
+            cuts.append(len(parts))
+        ids, at = vocabulary.merge([p.encode() for p in parts])
+        return ids, at[np.array(cuts)]
 
-def encode_block(column: pa.Array, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> tuple[np.ndarray, np.ndarray]:
+    return PieceTable(merged)
+
+
+def encode_block(column: pa.Array, ranks: bytes, pattern: str = SPLIT_PATTERN) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts of a block in order, and n + 1 offsets."""
     distinct, order, rows = pieces(column)
-    split = _splitter(pattern).findall
-    parts: list[str] = []
-    cuts = [0]
-    for piece in distinct:
-        parts += split(piece)
-        cuts.append(len(parts))
-    numbers: dict[str, int] = {}
-    codes = np.array([numbers.setdefault(p, len(numbers)) for p in parts], np.int64)
-    ids, at = vocabulary.merge([p.encode() for p in numbers])
-    ids, part_at = take(ids, at, codes)
-    ids, piece_at = take(ids, part_at[np.array(cuts)], order)
-    return ids, piece_at[rows]
+    ids, at = _table(ranks, pattern).encode(distinct, order)
+    return ids, at[rows]
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -206,12 +208,12 @@ def encode(docs: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN, key: str
     """``key`` and ``ids``, the token ids of ``text``, for every row of ``docs``.
 
     A null or empty text has no ids. Repeated rows stay, other columns go. The
-    pattern must cut between a word and the white space after it.
+    pattern must cut wherever :func:`tabsmith.llm.ragged.pieces` does.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
-            ids, at = encode_block(batch.column("text"), _vocabulary(ranks), pattern)
+            ids, at = encode_block(batch.column("text"), ranks, pattern)
             lists = pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(ids))
             yield pa.RecordBatch.from_arrays([batch.column(key), lists], names=[key, "ids"])
 

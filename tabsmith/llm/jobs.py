@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsmith.llm import byte_bpe, fingerprints, html_text, line_dedup, near_duplicates, token_files
+from tabsmith.llm import byte_bpe, fingerprints, html_text, line_dedup, near_duplicates, quality, token_files, toxicity
 from tabsmith.workspace import Workspace
 
 
@@ -15,6 +15,31 @@ def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/documents.parquet")
 
 
+def _held_out(parts: int, part: int) -> Column:
+    """Whether a document is kept from learning: one part in ``parts``, by a checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
+
+
+def _labels(spark: SparkSession, source_dir: str, label: str) -> DataFrame:
+    return spark.read.parquet(f"{source_dir}/labels.parquet").select("doc_id", F.col(label).alias("label"))
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A quality score for every document, learned from two thirds of the labels."""
+    docs, held_out = _documents(spark, source_dir).select("doc_id", "text"), _held_out(3, 1)
+    model = quality.train_quality(docs, _labels(spark, source_dir, "quality").where(~held_out))
+    scored = quality.score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from three quarters of the labels."""
+    docs, held_out = _documents(spark, source_dir).select("doc_id", "text"), _held_out(4, 2)
+    model = toxicity.train_toxicity(docs, _labels(spark, source_dir, "toxic").where(~held_out))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def lines_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many lines each document has, how many it loses as shared ones, and a digest of what stays."""
     kept = line_dedup.drop_shared_lines(_documents(spark, source_dir))

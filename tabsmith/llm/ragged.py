@@ -2,33 +2,52 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 
 from tabsmith.llm.words import text_bytes
 
-_BLANK = np.zeros(256, dtype=bool)
-_BLANK[list(b" \t\n\r")] = True
+_OTHER, _BLANK, _LETTER, _MARK, _APOSTROPHE, _DIGIT = range(6)
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[list(b" \t\n\r")] = _BLANK
+_KINDS[65:91] = _KINDS[97:123] = _LETTER
+_KINDS[33:48] = _KINDS[58:65] = _KINDS[91:97] = _KINDS[123:127] = _MARK
+_KINDS[39], _KINDS[48:58] = _APOSTROPHE, _DIGIT
+
 
+def _cuts(blanks_apart: bool) -> np.ndarray:
+    """Whether to cut between two bytes, by eight times the kind of the first plus that of the second."""
+    cut = np.zeros((8, 8), bool)
+    cut[[_LETTER, _MARK, _APOSTROPHE, _DIGIT], _BLANK] = True
+    cut[_LETTER, [_MARK, _APOSTROPHE]] = cut[_MARK, _LETTER] = True
+    if blanks_apart:
+        cut[_BLANK, :] = True
+        cut[_BLANK, _BLANK] = False
+    return cut.ravel()
 
-def pieces(column: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+
+def pieces(column: pa.Array, bytes_as: np.ndarray | None = None, blanks_apart: bool = False) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Distinct pieces of a block of texts, the piece numbers of all texts in order, and n + 1 offsets.
 
-    A piece ends where a word is followed by a space, tab or line end, so each
-    but the first of a text begins with its white space; joined, the pieces of a
-    text are the text. Tokenizers whose tokens never run from a word into
-    following white space give the same ids for the pieces as for the text.
+    Joined, the pieces of a text are the text. They are cut where no token of
+    common word tokenizers crosses: before white space that follows a word,
+    after a letter that ASCII punctuation follows, and between ASCII punctuation
+    other than an apostrophe and a letter. ``blanks_apart`` also cuts between
+    white space and the word after it, and ``bytes_as`` replaces single bytes first.
     """
     data, offsets = text_bytes(column)
     if not len(data):
         return [], np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
-    cut = _BLANK[data]
-    before = [np.concatenate([np.zeros(k, np.uint8), data[:-k]]) if k < len(data) else np.zeros_like(data) for k in (1, 2, 3)]
-    after_word = ~_BLANK[before[0]] & (before[0] != 0x0B) & (before[0] != 0x0C)
-    # White space outside ASCII: U+0085, U+00A0, and those that begin with E1 9A, E2 80, E2 81 or E3 80.
-    after_word &= ~((before[1] == 0xC2) & ((before[0] == 0x85) | (before[0] == 0xA0)))
-    after_word &= ~((before[2] >= 0xE1) & (before[2] <= 0xE3) & ((before[1] == 0x80) | (before[1] == 0x81) | (before[1] == 0x9A)))
-    cut &= after_word
+    if bytes_as is not None:
+        data = bytes_as[data]
+    kinds = _KINDS[data]
+    # Letters of Latin-1 begin with C3; other characters outside ASCII may be white space or marks, so no cut follows them.
+    accented = np.flatnonzero(data[:-1] == 0xC3) + 1
+    kinds[accented[(data[accented] != 0x97) & (data[accented] != 0xB7)]] = _LETTER
+    cut = np.zeros(len(data), bool)
+    cut[1:] = _cuts(blanks_apart)[(kinds[:-1] << 3) | kinds[1:]]
     cut[offsets[offsets < len(data)]] = True
     starts = np.flatnonzero(cut)
     ends = np.append(starts, len(data)).astype(np.int64)
@@ -42,3 +61,28 @@ def take(values: np.ndarray, offsets: np.ndarray, index: np.ndarray) -> tuple[np
     sizes = np.diff(offsets)[index]
     at = np.concatenate([[0], np.cumsum(sizes)])
     return values[np.arange(at[-1]) + np.repeat(offsets[index] - at[:-1], sizes)], at
+
+
+class PieceTable:
+    """Token ids of the pieces met so far; it begins anew once it holds ``most`` of them."""
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 400_000):
+        self._encode, self._most = encode, most
+        self._clear()
+
+    def _clear(self) -> None:
+        self._rows: dict[str, int] = {}
+        self._ids, self._offsets = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def encode(self, distinct: list[str], order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of pieces ``order`` of ``distinct``, and their offsets."""
+        new = [p for p in distinct if p not in self._rows]
+        if len(self._rows) + len(new) > self._most:
+            self._clear()
+            new = distinct
+        if new:
+            ids, at = self._encode(new)
+            self._rows.update(zip(new, range(len(self._rows), len(self._rows) + len(new))))
+            self._offsets = np.concatenate([self._offsets, at[1:] + len(self._ids)])
+            self._ids = np.concatenate([self._ids, ids.astype(np.int32)])
+        return take(self._ids, self._offsets, np.array([self._rows[p] for p in distinct], np.int64)[order])

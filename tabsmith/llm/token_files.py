@@ -25,15 +25,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabsmith.llm.ragged import pieces, take
-from tabsmith.llm.words import blocks
+from tabsmith.llm.ragged import PieceTable, pieces
+from tabsmith.llm.words import LOWER, blocks
 
 _BLOCKS = "part int, block int, first long, n_ids long, doc_ids array<long>, ends array<long>, bits int, packed binary"
-_MARK = "<|startoftext|>"
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -59,38 +59,52 @@ def unpack(packed: bytes, bits: int, start: int, stop: int) -> np.ndarray:
 
 @lru_cache(maxsize=2)
 def _tokenizer(definition: str):
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
     from tokenizers import Tokenizer
 
     return Tokenizer.from_str(definition)
 
 
+@lru_cache(maxsize=2)
+def _table(definition: str) -> PieceTable:
+    """What a worker process has encoded so far.
+
+    New pieces are encoded together, set apart by a special token, and the
+    result is cut at that token.
+    """
+    tokenizer = _tokenizer(definition)
+    mark = next(iter(tokenizer.get_added_tokens_decoder().items()), None)
+
+    def encoded(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if mark is None:
+            lists = [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            return np.array([i for x in lists for i in x], np.int64), np.concatenate([[0], np.cumsum([len(x) for x in lists])])
+        groups = [mark[1].content.join([*texts[i : i + 256], ""]) for i in range(0, len(texts), 256)]
+        ids = np.concatenate([np.array(x.ids, np.int64) for x in tokenizer.encode_batch_fast(groups, add_special_tokens=False)])
+        ends = np.flatnonzero(ids == mark[0])
+        return ids[ids != mark[0]], np.concatenate([[0], ends - np.arange(len(ends))])
+
+    return PieceTable(encoded)
+
+
 def encode_block(column: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts of a block in order, and n + 1 offsets.
 
-    Distinct pieces are encoded together, set apart by a special token, and the
-    result is cut at that token. Pieces that hold a special token's own text are
-    encoded one by one.
+    For tokenizers that drop white space and never join letters with ASCII
+    punctuation. A text that holds a special token's own text is encoded whole.
     """
     tokenizer = _tokenizer(definition)
-    distinct, order, rows = pieces(column)
-    mark = tokenizer.token_to_id(_MARK)
-    alone = {i: tokenizer.encode(p, add_special_tokens=False).ids for i, p in enumerate(distinct) if mark is None or "<|" in p}
-    texts = ["" if i in alone else p for i, p in enumerate(distinct)]
-    groups = [_MARK.join([*texts[i : i + 512], ""]) for i in range(0, len(texts), 512)] if mark is not None else []
-    found = tokenizer.encode_batch_fast(groups, add_special_tokens=False)
-    ids = np.concatenate([np.zeros(0, np.int64), *(np.array(x.ids, np.int64) for x in found)])
-    if mark is None:
-        at, ids = np.zeros(len(distinct) + 1, np.int64), np.zeros(0, np.int64)
-    else:
-        ends = np.flatnonzero(ids == mark)
-        at = np.concatenate([[0], ends - np.arange(len(ends))])
-        ids = ids[ids != mark]
-    if alone:
-        lists = [alone.get(i, ids[at[i] : at[i + 1]]) for i in range(len(distinct))]
-        at = np.concatenate([[0], np.cumsum([len(x) for x in lists])])
-        ids = np.concatenate([np.zeros(0, np.int64), *(np.asarray(x, np.int64) for x in lists)])
-    ids, piece_at = take(ids, at, order)
-    return ids, piece_at[rows]
+    lower = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
+    distinct, order, rows = pieces(column, LOWER if lower else None, blanks_apart=True)
+    ids, at = _table(definition).encode(distinct, order)
+    at = at[rows]
+    special = np.zeros(len(column), bool)
+    for token in tokenizer.get_added_tokens_decoder().values():
+        special |= pc.match_substring(column, token.content).fill_null(False).to_numpy(zero_copy_only=False)
+    if special.any():
+        lists = [tokenizer.encode(column[i].as_py(), add_special_tokens=False).ids if special[i] else ids[at[i] : at[i + 1]] for i in range(len(column))]
+        ids, at = np.concatenate([np.asarray(x, np.int64) for x in lists]), np.concatenate([[0], np.cumsum([len(x) for x in lists])])
+    return ids, at
 
 
 def read_definition(path: str | None = None) -> str:
