@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsmith.llm import byte_bpe, fingerprints, html_text, line_dedup, near_duplicates, quality, token_files, toxicity
+from tabsmith.llm import byte_bpe, decontamination, fingerprints, html_text, line_dedup, near_duplicates, quality, secrets, token_files, toxicity
 from tabsmith.workspace import Workspace
 
 
@@ -52,6 +53,31 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
 
 
+def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The words of every document that stand in a passage of a benchmark item, and the items."""
+    docs = _documents(spark, source_dir)
+    found = decontamination.phrase_matches(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
+    counted = docs.select("doc_id", F.size(decontamination.words(F.col("text"))).cast("long").alias("n_words"))
+    items, n_hit = F.coalesce("item_ids", F.array().cast("array<string>")), F.coalesce("n_hit", F.lit(0).cast("long"))
+    return counted.join(found, "doc_id", "left").select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+    )
+
+
+def _only(kind: str) -> Callable[[Column], Column]:
+    return lambda other: F.when(other == kind, other)
+
+
+def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The secrets in every document, alone and with the weaker parts that they make telling."""
+    found = secrets.find_secrets(_documents(spark, source_dir))
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [F.size(F.array_compact(F.transform(kinds, _only(kind)))).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    alone = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
+    return found.select("doc_id", *counts, F.sha2(secrets.span_list(alone), 256).alias("base_sha256"), secrets.span_list(F.col("spans")).alias("spans"))
+
+
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     """A fingerprint of every document, set against an edited copy's and the next document's."""
     compared = fingerprints.compare_with_edits(_documents(spark, source_dir))
