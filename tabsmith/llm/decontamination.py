@@ -19,11 +19,10 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabsmith.llm.joins import broadcast_if_small
 from tabsmith.workspace import ensure_checkpoint_dir
 
 _NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Tables of terms or ids up to so many rows, some tens of MB, are broadcast; larger ones are joined by a shuffle.
-MOST_BROADCAST = 1_000_000
 
 
 def words(text: Column) -> Column:
@@ -37,15 +36,11 @@ def _terms(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(F.lower(text.cast("string")), F.lit("")), _NO_WORD), "")
 
 
-def _small(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if table.count() <= MOST_BROADCAST else table
-
-
 def rare_terms(items: DataFrame, docs: DataFrame, window: int) -> DataFrame:
     """``item_id``, ``place`` and ``term``: of every window of each item the two terms that the corpus has least often."""
     placed = items.select("item_id", F.posexplode(_terms(F.col("text"))).alias("place", "term")).checkpoint()
     wanted = placed.select("term").distinct()
-    counts = docs.select(F.explode(_terms(F.col("text"))).alias("term")).join(_small(wanted), "term", "left_semi").groupBy("term").count()
+    counts = docs.select(F.explode(_terms(F.col("text"))).alias("term")).join(broadcast_if_small(wanted), "term", "left_semi").groupBy("term").count()
     counted = placed.join(counts, "term", "left").select("item_id", "place", "term", F.struct(F.coalesce("count", F.lit(0)).alias("n"), "place").alias("rarity"))
     size = F.count("*").over(Window.partitionBy("item_id"))
     own = Window.partitionBy("item_id").orderBy("place").rowsBetween(0, window - 1)
@@ -58,7 +53,7 @@ def rare_terms(items: DataFrame, docs: DataFrame, window: int) -> DataFrame:
 def build_postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """``term``, ``doc_id`` and ``position`` of every occurrence of ``terms`` in ``docs``."""
     words_of = docs.select("doc_id", F.posexplode(_terms(F.col("text"))).alias("position", "term"))
-    return words_of.join(_small(terms.select("term").distinct()), "term", "left_semi").select("term", "doc_id", "position")
+    return words_of.join(broadcast_if_small(terms.select("term").distinct()), "term", "left_semi").select("term", "doc_id", "position")
 
 
 def shifted(postings: DataFrame, terms: DataFrame) -> DataFrame:
@@ -104,7 +99,7 @@ def phrase_matches(docs: DataFrame, items: DataFrame, window: int = 10) -> DataF
     meet = meet.join(sizes, "item_id").where((F.col("n") >= 2) | (F.col("size") == 1)).select("doc_id", "item_id", "shift")
     possible = meet.join(phrases, "item_id").groupBy("doc_id").agg(F.collect_list(F.struct("name", "shift", "item")).alias("possible")).checkpoint()
 
-    texts = docs.join(_small(possible.select("doc_id")), "doc_id", "left_semi").select("doc_id", words(F.col("text")).alias("words"))
+    texts = docs.join(broadcast_if_small(possible.select("doc_id")), "doc_id", "left_semi").select("doc_id", words(F.col("text")).alias("words"))
 
     def hits(candidate: Column) -> Column:
         """Positions of the document's words inside windows of one item at one shift."""

@@ -50,11 +50,13 @@ _PUNCTUATION = re.compile(r"[.,;:!?、。，]")
 THRESHOLD = 0.2
 
 
-def _names_aside(attributes: str) -> bool:
-    if "=" not in attributes:
-        return False
-    words = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower()
-    return not _ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", words))
+def _names(attributes: str) -> str:
+    """The class, id and role that an element gives itself."""
+    return " ".join("".join(m) for m in _NAMES.findall(attributes)).lower() if "=" in attributes else ""
+
+
+def _aside(names: str) -> bool:
+    return bool(names) and not _ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", names))
 
 
 def text_nodes(html: str) -> Iterator[tuple[str, str, str | None, int]]:
@@ -87,8 +89,9 @@ def text_nodes(html: str) -> Iterator[tuple[str, str, str | None, int]]:
                 if stack[i][0] in _SECTIONS or stack[i][0] in ("ul", "ol"):
                     break
         _, path, section, article, aside = stack[-1]
-        path = f"{path}/{tag}"
-        aside = aside or tag in _ASIDE or (tag == "header" and not article) or (tag not in ("html", "body") and _names_aside(found["attributes"]))
+        names = _names(found["attributes"])
+        path = f"{path}/{tag}.{names}" if names and tag in _SECTIONS else f"{path}/{tag}"
+        aside = aside or tag in _ASIDE or (tag == "header" and not article) or (tag not in ("html", "body") and _aside(names))
         article = article or (path if tag in _ARTICLES else None)
         stack.append((tag, path, article or (path if tag in _SECTIONS else section), article, aside))
     if at < len(html) and not stack[-1][4]:

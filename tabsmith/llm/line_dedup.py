@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabsmith.llm.joins import broadcast_if_small
 from tabsmith.llm.words import WHITE_SPACE, blocks
 from tabsmith.workspace import ensure_checkpoint_dir
 
@@ -49,8 +50,9 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -
 
     schema = T.StructType([docs.schema["doc_id"], T.StructField("line", T.BinaryType())])
     held = docs.select("doc_id", "text").where("doc_id is not null and text is not null").mapInArrow(hashed, schema).checkpoint()
-    shared = held.groupBy("line").agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("keeper")).where(F.col("n") >= min_docs)
-    lost = held.join(shared.select("line", "keeper"), "line").where("doc_id < keeper").distinct()
+    shared = held.groupBy("line").agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("keeper"))
+    shared = shared.where(F.col("n") >= min_docs).select("line", "keeper").checkpoint()
+    lost = held.join(broadcast_if_small(shared), "line").where("doc_id < keeper").distinct()
     lost = lost.groupBy("doc_id").agg(F.collect_list("line").alias("_lost"))
 
     joined = docs.join(lost, "doc_id", "left").select(*docs.columns, "_lost")

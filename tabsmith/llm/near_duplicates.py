@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsmith.llm.graph import connected_components
+from tabsmith.llm.joins import broadcast_if_small
 from tabsmith.llm.words import blocks, run_bounds, shingle_sets, whole_groups
 from tabsmith.workspace import ensure_checkpoint_dir
 
@@ -207,11 +208,9 @@ def _in_tiles(rows: DataFrame, key: str, weight: Column, most: int) -> DataFrame
     """
     heavy = rows.groupBy(key).agg(F.sum(weight).alias("_weight")).where(F.col("_weight") > most)
     heavy = heavy.select(key, F.ceil(F.col("_weight") / most).cast("long").alias("_blocks")).checkpoint()
-    n = heavy.count()
-    if not n:
+    if heavy.isEmpty():
         return rows.withColumn("tile", F.lit(0).cast("long"))
-    # Two longs a row: a million rows are a broadcast of some tens of MB at most.
-    joined = rows.join(F.broadcast(heavy) if n <= 1_000_000 else heavy, key, "left")
+    joined = rows.join(broadcast_if_small(heavy), key, "left")
     own = F.pmod(F.xxhash64("doc_id", F.lit(11)), F.col("_blocks"))
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1), lambda j: F.least(own, j) * F.col("_blocks") + F.greatest(own, j))
     return joined.withColumn("tile", F.explode(F.coalesce(pairs, F.array(F.lit(0).cast("long"))))).drop("_blocks")
