@@ -64,25 +64,24 @@ def take(values: np.ndarray, offsets: np.ndarray, index: np.ndarray) -> tuple[np
 
 
 class PieceTable:
-    """Token ids of the pieces met so far; it begins anew once it holds ``most`` of them."""
+    """Token ids of the first ``most`` distinct pieces met, which are the frequent ones; others are encoded each time."""
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 400_000):
         self._encode, self._most = encode, most
-        self._clear()
-
-    def _clear(self) -> None:
         self._rows: dict[str, int] = {}
         self._ids, self._offsets = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def encode(self, distinct: list[str], order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of pieces ``order`` of ``distinct``, and their offsets."""
-        new = [p for p in distinct if p not in self._rows]
-        if len(self._rows) + len(new) > self._most:
-            self._clear()
-            new = distinct
+        ids, offsets, rows = self._ids, self._offsets, self._rows
+        new = [p for p in distinct if p not in rows]
+        added = dict(zip(new, range(len(rows), len(rows) + len(new))))
         if new:
-            ids, at = self._encode(new)
-            self._rows.update(zip(new, range(len(self._rows), len(self._rows) + len(new))))
-            self._offsets = np.concatenate([self._offsets, at[1:] + len(self._ids)])
-            self._ids = np.concatenate([self._ids, ids.astype(np.int32)])
-        return take(self._ids, self._offsets, np.array([self._rows[p] for p in distinct], np.int64)[order])
+            more, at = self._encode(new)
+            offsets = np.concatenate([offsets, at[1:] + len(ids)])
+            ids = np.concatenate([ids, more.astype(np.int32)])
+        index = np.array([added[p] if p in added else rows[p] for p in distinct], np.int64)
+        if new and len(rows) + len(new) <= self._most:
+            rows.update(added)
+            self._ids, self._offsets = ids, offsets
+        return take(ids, offsets, index[order])

@@ -30,6 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabsmith.llm.joins import broadcast_if_small
 from tabsmith.llm.ragged import PieceTable, pieces
 from tabsmith.llm.words import LOWER, blocks
 
@@ -154,7 +155,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     # One row for each part that was written, whatever the size of the corpus.
     parts = stored.groupBy("part").agg(F.sum("n_ids").alias("n"))
     before = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
-    placed = stored.join(before, "part").select((F.col("before") + F.col("first")).alias("first"), "doc_ids", "ends", "bits", "packed")
+    placed = stored.join(broadcast_if_small(before), "part").select((F.col("before") + F.col("first")).alias("first"), "doc_ids", "ends", "bits", "packed")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
