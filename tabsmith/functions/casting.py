@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted shapes of numeric text, anchored on both ends.
-INTEGER_LITERAL = r"^[+-]?[0-9]+$"
-DECIMAL_LITERAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+# Accepted shapes of numeric text, anchored on both ends (nothing may follow; ``$`` would also match before a final line break).
+INTEGER_LITERAL = r"^[+-]?[0-9]+(?![\s\S])"
+DECIMAL_LITERAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)(?![\s\S])"
 
 
 def _col(c: Column | str) -> Column:

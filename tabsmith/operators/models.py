@@ -133,42 +133,35 @@ def fit_logistic(
 
 # ----------------------------------------------------------------- storage
 def save_model(ws: Workspace, model: PipelineModel, card: ModelCard) -> str:
-    """Store under the card's name, replacing an earlier model of that name."""
-    path = ws.model_path(card.name)
-    model.write().overwrite().save(f"{path}/pipeline")
-    ws.spark.createDataFrame([(card.to_json(),)], "card string").coalesce(1).write.mode("overwrite").text(f"{path}/card")
+    """Store a new version under the card's name; the card comes last, so readers never see half a model."""
+    path = ws.new_model_path(card.name)
+    model.save(f"{path}/pipeline")
+    ws.spark.createDataFrame([(card.to_json(),)], "card string").coalesce(1).write.text(f"{path}/card")
     return path
 
 
-def load_card(spark: SparkSession, path: str) -> ModelCard:
-    return ModelCard.from_json(spark.read.text(f"{path}/card").first()[0])
-
-
 def load_model(ws: Workspace, name: str) -> tuple[PipelineModel, ModelCard]:
-    """Load a stored model and its card by name (raises when absent)."""
-    path = ws.model_path(name)
-    card = load_card(ws.spark, path)
+    """The latest stored model of a name and its card (raises when absent)."""
+    path = ws.latest_model_path(name)
+    if path is None:
+        raise LookupError(f"model {name} has not been stored in {ws.database}")
+    card = ModelCard.from_json(ws.spark.read.text(f"{path}/card").first()[0])
     return PipelineModel.load(f"{path}/pipeline"), card
 
 
 def load_or_train(ws: Workspace, name: str, train) -> tuple[PipelineModel, ModelCard]:
-    """Load model ``name``; when it is missing or unreadable (an interrupted save), call ``train`` and load again.
+    """Load model ``name``; when none is stored, call ``train`` first.
 
-    ``train(ws)`` must fit the model and store it under ``name``.
+    ``train(ws)`` must fit the model and store it under ``name``. A stored model
+    that can't be read raises; it is never replaced for that.
     """
-    try:
-        return load_model(ws, name)
-    except Exception:
+    if not has_model(ws, name):
         train(ws)
-        return load_model(ws, name)
+    return load_model(ws, name)
 
 
 def has_model(ws: Workspace, name: str) -> bool:
-    try:
-        load_card(ws.spark, ws.model_path(name))
-        return True
-    except Exception:
-        return False
+    return ws.latest_model_path(name) is not None
 
 
 # ----------------------------------------------------------------- scoring

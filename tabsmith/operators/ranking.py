@@ -34,42 +34,14 @@ _BUCKET = "_range"
 ROWS_PER_RANGE = 1_000_000
 
 
-def _ranges(spark, rows: int) -> int:
-    """Ranges for ``rows`` histogram rows: enough to keep each near ROWS_PER_RANGE, at most the shuffle width."""
-    width = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return max(1, min(width, -(-rows // ROWS_PER_RANGE)))
+def _ranges(rows: int) -> int:
+    """Ranges for ``rows`` histogram rows, each near ROWS_PER_RANGE."""
+    return max(1, -(-rows // ROWS_PER_RANGE))
 
 
-# Up to this many cuts, the range index is a balanced CASE tree (code-generated);
-# beyond it, MLlib's Bucketizer does the binary search without growing the plan.
-_CASE_TREE_LIMIT = 64
-
-
-def _with_range(df: DataFrame, value: str, cuts: Sequence[float]) -> DataFrame:
-    """Add the range index of ``value``: ranges are split at ``cuts`` (sorted, distinct)."""
-    if len(cuts) <= _CASE_TREE_LIMIT:
-        return df.withColumn(_BUCKET, _bucket_of(F.col(value), cuts))
-    from pyspark.ml.feature import Bucketizer
-
-    splits = [float("-inf"), *[float(c) for c in cuts], float("inf")]
-    tmp = "_range_in"
-    bucketed = Bucketizer(splits=splits, inputCol=tmp, outputCol=_BUCKET).transform(
-        df.withColumn(tmp, F.col(value).cast("double"))
-    )
-    return bucketed.withColumn(_BUCKET, F.col(_BUCKET).cast("int")).drop(tmp)
-
-
-def _bucket_of(value: Column, cuts: Sequence[float]) -> Column:
-    """Index of the first cut >= value (len(cuts) when above all), as a balanced CASE tree."""
-
-    def build(lo: int, hi: int) -> Column:
-        # Answer lies in [lo, hi]; cuts[lo:hi] decide it.
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(value <= F.lit(cuts[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-
-    return build(0, len(cuts))
+def _range_of(value: Column, cuts: Sequence[float]) -> Column:
+    """How many cuts lie below the value. NaN is above all numbers, as in Spark's own order."""
+    return F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut < value)) if cuts else F.lit(0)
 
 
 def prefix_sums(
@@ -92,13 +64,13 @@ def prefix_sums(
         ensure_checkpoint_dir(spark)
         hist = hist.checkpoint(eager=True)
     stats = hist.agg(F.count(F.lit(1)).alias("_rows"), *[F.sum(w).alias(w) for w in weights]).first()
-    n_ranges = ranges or _ranges(spark, stats["_rows"])
+    n_ranges = ranges or _ranges(stats["_rows"])
     cuts: list = []
     if n_ranges > 1:
         probs = [i / n_ranges for i in range(1, n_ranges)]
         row = hist.agg(F.percentile_approx(order_col, probs, 10000).alias("c")).first()
         cuts = sorted({c for c in (row["c"] or []) if c is not None})
-    bucketed = _with_range(hist, order_col, cuts)
+    bucketed = hist.withColumn(_BUCKET, _range_of(F.col(order_col), cuts))
 
     offsets: dict[str, list[int]] = {w: [] for w in weights}
     grand = {w: 0 for w in weights}

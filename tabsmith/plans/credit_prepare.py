@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tabsmith.functions.casting import to_type
 from tabsmith.operators import profiling as prof
-from tabsmith.operators.prepare import add_row_totals, retype_columns, split_flag
+from tabsmith.operators.prepare import add_row_totals, latest_per_key, retype_columns, split_flag
 from tabsmith.plans.sqlbits import split_flag as sql_split, to_bigint, to_double
 from tabsmith.sources import tables
 from tabsmith.workspace import Workspace
@@ -213,3 +213,27 @@ HOLDERS_CONFLICTS_SQL = f"""
 SELECT holder_id, sum(copies)::BIGINT AS rows, count(*)::BIGINT AS versions
 FROM (SELECT {", ".join(HOLDER_COLUMNS)}, count(*) AS copies FROM card_holders GROUP BY ALL)
 GROUP BY holder_id HAVING sum(copies) > 1"""
+
+
+DELIVERIES, CURRENT_HOLDERS = "card_holder_deliveries", "card_holders_current"
+
+
+def holders_current(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One current record per holder from all deliveries, upserted into ``card_holders_current``.
+
+    The latest delivery wins, ties go to the greater record id, and the record
+    is kept whole: a NULL is never filled from an earlier one. Merging the same
+    deliveries again changes nothing.
+    """
+    ws = Workspace(spark, source_dir)
+    records = ws.read_source(DELIVERIES)
+    records = records.select(KEY, "record_id", "delivered_at", *[c for c in records.columns if c not in (KEY, "record_id", "delivered_at")])
+    if ws.has_table(CURRENT_HOLDERS):
+        records = records.unionByName(ws.table(CURRENT_HOLDERS))
+    return ws.save_table(latest_per_key(records, KEY, ["delivered_at", "record_id"]), CURRENT_HOLDERS)
+
+
+HOLDERS_CURRENT_SQL = f"""
+SELECT holder_id, record_id, delivered_at, {", ".join(c for c in HOLDER_COLUMNS if c != KEY)}
+FROM (SELECT DISTINCT * FROM card_holder_deliveries)
+QUALIFY row_number() OVER (PARTITION BY holder_id ORDER BY delivered_at DESC, record_id DESC) = 1"""

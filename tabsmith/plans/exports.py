@@ -27,9 +27,8 @@ INTEGER_FIELDS = ["SeniorCitizen", "tenure"]
 DECIMAL_FIELDS = ["MonthlyCharges"]
 FIELD_TYPES = {"SeniorCitizen": "bigint", "tenure": "bigint", "MonthlyCharges": "double"}
 LINE_KEY = ["source_path", "member", "line_number"]
-# Unreadable archive paths named in the load log (all of them are in the manifest).
-REPORTED_PATHS = 100
 LOADED_TABLE, QUARANTINE_TABLE, CURRENT_TABLE = "telco_churn", "telco_churn_quarantine", "subscribers_current"
+UNREADABLE_TABLE = "telco_churn_unreadable"
 # Ordering keys kept in the current-subscriber table so later merges can compare.
 MERGE_ORDER = ["export_month", "modification_time", "source_path", "member", "line_number"]
 
@@ -66,11 +65,12 @@ def archive_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unzip and parse the exports; replace ``telco_churn`` with good rows, quarantine the rest.
 
     Archives are parsed once (checkpointed); both tables and the report come
-    from that one pass.  Unreadable archives and the loaded size are logged.
+    from that one pass.  Archives that do not open go to a table of their own.
     """
     ws = Workspace(spark, source_dir)
     lines = ws.checkpoint(classified_lines(_archives(ws)))
     ws.save_table(bad_rows(lines), QUARANTINE_TABLE)
+    ws.save_table(lines.filter(F.col("kind") == "unreadable").select("source_path", "modification_time"), UNREADABLE_TABLE)
     loaded = ws.save_table(good_rows(lines), LOADED_TABLE)
     counts = lines.agg(
         F.count_if(F.col("good")).alias("good"),
@@ -78,9 +78,7 @@ def archive_load(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count_if(F.col("kind") == "unreadable").alias("unreadable"),
     ).first()
     if counts["unreadable"]:
-        # The log names a bounded sample; the manifest job lists every archive.
-        sample = lines.filter(F.col("kind") == "unreadable").select("source_path").limit(REPORTED_PATHS).collect()
-        log.warning("%d archives do not open, e.g. %s", counts["unreadable"], ", ".join(r[0] for r in sample))
+        log.warning("%d archives do not open; they are listed in table %s", counts["unreadable"], UNREADABLE_TABLE)
     log.info("loaded %d rows x %d columns into %s; %d lines quarantined",
              counts["good"], len(loaded.columns), LOADED_TABLE, counts["bad"])
     return loaded
@@ -135,15 +133,13 @@ def merge_into_current(ws: Workspace, archives: DataFrame) -> DataFrame:
     The stored table keeps the ordering keys, so merging the same archives
     again changes nothing, and merging new archives only replaces the rows of
     subscribers they contain (when their rows are later by export month, then
-    archive time, path, member and line).  The merged result is checkpointed
-    before it replaces the table it was read from.
+    archive time, path, member and line).
     """
     candidates = current_candidates(classified_lines(archives))
-    if ws.has_table(CURRENT_TABLE) or _table_files_exist(ws):
+    if ws.has_table(CURRENT_TABLE):
         stored = ws.table(CURRENT_TABLE).select(*candidates.columns)
         candidates = candidates.unionByName(stored)
-    merged = ws.checkpoint(merge_current(candidates))
-    return ws.save_table(merged, CURRENT_TABLE)
+    return ws.save_table(merge_current(candidates), CURRENT_TABLE)
 
 
 def export_merge(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -152,14 +148,6 @@ def export_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return merge_into_current(ws, _archives(ws)).select(*CURRENT_COLUMNS)
 
 
-def _table_files_exist(ws: Workspace) -> bool:
-    try:
-        ws.table(CURRENT_TABLE).limit(1).collect()
-        return True
-    except Exception:
-        return False
-
-
 def score_current_subscribers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score the merged current subscribers with the stored churn model; store the scores."""
     ws = Workspace(spark, source_dir)

@@ -2,8 +2,8 @@
 
 Requests arrive in received_at order, up to ten days after submission, and
 about 1% are delivered twice.  Repeats are dropped with
-``dropDuplicatesWithinWatermark`` keyed by request_id on a submitted_at
-watermark whose delay exceeds the lateness bound, so a late request is never
+``dropDuplicatesWithinWatermark`` keyed by request_id on a received_at
+watermark, so a late request is never
 discarded and state for a request is kept until no copy can still arrive.
 """
 
@@ -18,15 +18,14 @@ from tabsmith.operators.models import ModelCard
 from tabsmith.plans.credit_model import score_requests
 from tabsmith.streaming.sinks import read_batches, write_batch
 
-# Requests arrive at most this long after submission.
-LATENESS = "10 days"
-# Watermark delay: the lateness bound plus a margin for batch boundaries.
+# A repeated delivery is recognised for this long after the first one was received. The watermark
+# follows the time of receipt, so neither a late request nor a submission dated in the future loses rows.
 WATERMARK_DELAY = "11 days"
 
 
 def unique_request_stream(requests: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Drop repeated deliveries of a request_id across batches and restarts."""
-    return requests.withWatermark("submitted_at", delay).dropDuplicatesWithinWatermark(["request_id"])
+    return requests.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["request_id"])
 
 
 def _writer(df: DataFrame, process, checkpoint: str, available_now: bool):

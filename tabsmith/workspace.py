@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,32 +66,50 @@ class Workspace:
     def table_path(self, name: str) -> str:
         return _join(self.warehouse, f"{self.database}.db", name)
 
-    def save_table(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Replace table ``name`` with ``df`` and return the stored table.
-
-        The write is an overwriting ``saveAsTable`` to a fixed location, so the
-        table is re-registered when a new session's catalog does not know it.
-        ``df`` must not read the table it replaces; cut lineage first.
+    def _versions(self, root: str, complete: str) -> list[str]:
+        """Folders below ``root`` that hold the file ``complete``, oldest first. Unreadable storage raises."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(root)
+        store = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        names = sorted(f.getPath().getName() for f in store.listStatus(path)) if store.exists(path) else []
+        return [_join(root, n) for n in names if n.startswith("v") and store.exists(path.suffix(f"/{n}/{complete}"))]
+
+    @staticmethod
+    def _new_version(root: str) -> str:
+        return _join(root, f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+    def _point(self, name: str, path: str) -> DataFrame:
+        """Make table ``name`` show the stored version at ``path``, and return that version."""
+        full, stored = self.table_name(name), self.spark.read.parquet(path)
+        if self.spark.catalog.tableExists(full) and self.spark.table(full).schema != stored.schema:
+            self.spark.sql(f"DROP TABLE IF EXISTS {full}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {full} USING parquet LOCATION '{path}'")
+        self.spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
+        self.spark.catalog.refreshTable(full)
+        return stored
+
+    def save_table(self, df: DataFrame, name: str) -> DataFrame:
+        """Replace table ``name`` with ``df`` and return what was stored.
+
+        Each call writes a new folder and only then points the table to it, so
+        a failed write changes nothing, ``df`` may read the table it replaces,
+        and frames over earlier versions stay readable. Earlier versions are kept;
+        removing them is up to the warehouse's retention.
         """
         self._ensure_db()
-        writer = df.write.mode("overwrite").format("parquet").option("path", self.table_path(name))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.table_name(name))
-        self.spark.catalog.refreshTable(self.table_name(name))
-        return self.spark.table(self.table_name(name))
+        path = self._new_version(self.table_path(name))
+        df.write.parquet(path)
+        return self._point(name, path)
 
     def table(self, name: str) -> DataFrame:
-        """A table written earlier by :meth:`save_table`, registering it if needed."""
+        """The latest version that :meth:`save_table` stored, registering the table if needed."""
         self._ensure_db()
-        full = self.table_name(name)
-        if not self.spark.catalog.tableExists(full):
-            self.spark.catalog.createTable(full, path=self.table_path(name), source="parquet")
-        return self.spark.table(full)
+        versions = self._versions(self.table_path(name), "_SUCCESS")
+        if not versions:
+            raise LookupError(f"table {name} has not been stored in {self.database}")
+        return self._point(name, versions[-1])
 
     def has_table(self, name: str) -> bool:
-        self._ensure_db()
-        return self.spark.catalog.tableExists(self.table_name(name))
+        return bool(self._versions(self.table_path(name), "_SUCCESS"))
 
     def create_view(self, df: DataFrame, name: str) -> DataFrame:
         """Define or replace a session view; views are named without the database."""
@@ -101,6 +120,14 @@ class Workspace:
     def model_path(self, name: str) -> str:
         return _join(self.warehouse, f"{self.database}.db", "_models", name)
 
+    def new_model_path(self, name: str) -> str:
+        """A folder for a new version of model ``name``; it counts once its card is written."""
+        return self._new_version(self.model_path(name))
+
+    def latest_model_path(self, name: str) -> str | None:
+        """The latest complete version of model ``name``, None if there is none."""
+        return next(reversed(self._versions(self.model_path(name), "card/_SUCCESS")), None)
+
     # ------------------------------------------------------------- checkpoints
     def checkpoint_root(self) -> str:
         """The shared checkpoint folder; set on the context when it is not yet set."""

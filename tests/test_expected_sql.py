@@ -40,6 +40,7 @@ CASES = [
     (credit_prepare.split_table, credit_prepare.SPLIT_TABLE_SQL, False),
     (credit_prepare.holders_conflicts, credit_prepare.HOLDERS_CONFLICTS_SQL, False),
     (credit_prepare.holders_distinct, credit_prepare.HOLDERS_DISTINCT_SQL, False),
+    (credit_prepare.holders_current, credit_prepare.HOLDERS_CURRENT_SQL, False),
     (credit_profile.limit_summary_exact, credit_profile.LIMIT_SUMMARY_EXACT_SQL, False),
     (credit_profile.limit_deciles, credit_profile.LIMIT_DECILES_SQL, True),
     (credit_profile.age_bands, credit_profile.AGE_BANDS_SQL, True),

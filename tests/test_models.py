@@ -73,7 +73,7 @@ def test_explanations_add_up_and_reload_scores_identically(spark):
     assert again == pred and loaded_card == card
 
 
-def test_unreadable_stored_model_is_retrained(spark):
+def test_half_saved_model_does_not_count(spark):
     from tabsmith.operators.models import load_or_train
 
     train, _ = _toy_frames(spark)
@@ -86,9 +86,9 @@ def test_unreadable_stored_model_is_retrained(spark):
         model, card = fit_linear(train.withColumn("y", F.col("y").cast("double")), "y", spec, "half_saved")
         save_model(w, model, card)
 
-    # Only the card is present, as after an interrupted save.
+    # No complete version is present, as after an interrupted save.
     _, card = fit_linear(train.withColumn("y", F.col("y").cast("double")), "y", spec, "half_saved")
-    spark.createDataFrame([(card.to_json(),)], "card string").write.mode("overwrite").text(ws.model_path("half_saved") + "/card")
+    spark.createDataFrame([(card.to_json(),)], "card string").write.text(ws.model_path("half_saved") + "/card")
     model, loaded = load_or_train(ws, "half_saved", retrain)
     assert calls == [1] and loaded.name == "half_saved"
     model, loaded = load_or_train(ws, "half_saved", retrain)
