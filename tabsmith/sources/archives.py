@@ -2,13 +2,12 @@
 
 Archives arrive as binary values (a landed-files table, or Spark's
 ``binaryFile`` source).  One Python step per archive does only what Spark
-cannot: open the ZIP, decode each ``*.csv`` member, and split each physical
-line into fields with CSV quoting.  It emits one row per line; deciding
-whether a line is good, typing its fields and counting are ordinary Spark
-column expressions and aggregates.
+cannot: open the ZIP and return the lines of each ``*.csv`` member.
+Splitting a line into fields, deciding whether it is good, typing its fields
+and counting are ordinary Spark column expressions and aggregates.
 
 An archive is one in-memory value, so the work scales with the number of
-archives; output is yielded in bounded chunks so a large archive never
+archives; lines are returned in bounded chunks, so a large archive never
 builds one huge frame.
 
 Line rules: UTF-8 with an optional byte-order mark, LF or CRLF ends; line 1
@@ -37,8 +36,10 @@ from tabsmith.functions.casting import DECIMAL_LITERAL, INTEGER_LITERAL
 # archive that does not open ("unreadable").
 LINE_SCHEMA = (
     "source_path string, modification_time timestamp, member string, readable boolean, "
-    "kind string, line_number int, line string, quote_ok boolean, fields array<string>"
+    "kind string, line_number int, line string"
 )
+# A quoted field with its quotes. Possessive repeats keep long lines free of backtracking.
+QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 _CHUNK = 20000
 
 # The parser runs in Python workers: ship this module's functions by value so
@@ -47,43 +48,22 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _BOM = "\ufeff"
 
 
-def split_csv_line(line: str) -> tuple[list[str] | None, bool]:
-    """Fields of one CSV line and whether its quoting is well formed.
+def csv_fields(line: Column) -> Column:
+    """The fields of one CSV line.
 
     Quoted fields are unquoted (doubled quotes become one); unquoted fields
-    are kept exactly, white space included.  Returns ``(None, False)`` for
-    malformed quoting.
+    are kept exactly, white space included.
     """
-    fields: list[str] = []
-    i, n = 0, len(line)
-    while True:
-        if i < n and line[i] == '"':
-            i += 1
-            parts = []
-            while True:
-                j = line.find('"', i)
-                if j < 0:
-                    return None, False
-                parts.append(line[i:j])
-                if j + 1 < n and line[j + 1] == '"':
-                    parts.append('"')
-                    i = j + 2
-                    continue
-                i = j + 1
-                break
-            fields.append("".join(parts))
-            if i == n:
-                return fields, True
-            if line[i] != ",":
-                return None, False
-            i += 1
-        else:
-            j = line.find(",", i)
-            if j < 0:
-                fields.append(line[i:])
-                return fields, True
-            fields.append(line[i:j])
-            i = j + 1
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({QUOTED_FIELD}|[^,]*+)"), F.lit(1))
+    return F.transform(
+        raw,
+        lambda f: F.when(f.startswith('"'), F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f),
+    )
+
+
+def csv_quoting_ok(line: Column) -> Column:
+    """Whether every field that opens with a quote closes it right before the next comma or the end."""
+    return F.concat(F.lit(","), line).rlike(rf'\A(?:,(?:{QUOTED_FIELD}|(?!")[^,]*+))*+\z')
 
 
 def _open_archive(content: bytes) -> tuple[zipfile.ZipFile, list[zipfile.ZipInfo]] | None:
@@ -113,12 +93,12 @@ def _member_lines(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> Iterator[str]:
 def _archive_rows(path: str, mtime, content: bytes) -> Iterator[tuple]:
     opened = _open_archive(content) if content is not None else None
     if opened is None:
-        yield (path, mtime, None, False, "unreadable", None, None, None, None)
+        yield (path, mtime, None, False, "unreadable", None, None)
         return
     zf, members = opened
     for info in members:
         name = info.filename
-        yield (path, mtime, name, True, "member", None, None, None, None)
+        yield (path, mtime, name, True, "member", None, None)
         header = None
         for number, text in enumerate(_member_lines(zf, info), start=1):
             line = text.removeprefix(_BOM)
@@ -127,12 +107,11 @@ def _archive_rows(path: str, mtime, content: bytes) -> Iterator[tuple]:
                 continue
             if not line.strip() or line == header:
                 continue
-            fields, ok = split_csv_line(line)
-            yield (path, mtime, name, True, "data", number, line, ok, fields)
+            yield (path, mtime, name, True, "data", number, line)
 
 
 def _explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = ["source_path", "modification_time", "member", "readable", "kind", "line_number", "line", "quote_ok", "fields"]
+    cols = ["source_path", "modification_time", "member", "readable", "kind", "line_number", "line"]
     for pdf in batches:
         buf: list[tuple] = []
         for path, mtime, content in zip(pdf["source_path"], pdf["modification_time"], pdf["content"]):
@@ -174,13 +153,16 @@ def _empty_or_na(c: Column) -> Column:
 
 
 def classify(lines: DataFrame, columns: list[str], integer_cols: list[str], decimal_cols: list[str]) -> DataFrame:
-    """Add ``good`` and ``reason`` to data lines.
+    """Add ``fields``, ``quote_ok``, ``good`` and ``reason`` to data lines.
 
     A line is good when its quoting is well formed, it has exactly
     ``len(columns)`` fields, and the integer and decimal columns hold literals
     of their kind (or are empty or NA).  The reason for a bad line is
     ``bad_quote``, else ``field_count``, else ``bad_number``.
     """
+    # Made by a generator, so that later filters read the fields instead of splitting the line again.
+    split = F.struct(csv_fields(F.col("line")).alias("fields"), csv_quoting_ok(F.col("line")).alias("quote_ok"))
+    lines = lines.select("*", F.inline(F.array(split)))
     n = len(columns)
     pos = {c: i for i, c in enumerate(columns)}
     numbers_ok = F.lit(True)

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tabsmith.plans.exports import bad_rows, classified_lines, good_rows
-from tabsmith.sources.archives import manifest, split_csv_line
+from tabsmith.sources.archives import csv_fields, csv_quoting_ok, manifest
 
 from .conftest import source
 
@@ -20,13 +20,25 @@ def _row(cid="0001-AAAAA", tenure="5", monthly="20.5", payment="E-wallet", total
     return f"{cid},Female,0,Yes,No,{tenure},Yes,No,DSL,No,No,No,No,No,No,Month-to-month,Yes,{payment},{monthly},{total},No"
 
 
-def test_split_csv_line_quoting():
-    assert split_csv_line('a,"b,c",d') == (["a", "b,c", "d"], True)
-    assert split_csv_line('a,"say ""hi""",') == (["a", 'say "hi"', ""], True)
-    assert split_csv_line(' a , b') == ([" a ", " b"], True)
-    assert split_csv_line('a,"open') == (None, False)
-    assert split_csv_line('a,"x"y,b') == (None, False)
-    assert split_csv_line('a,b"c,d') == (["a", 'b"c', "d"], True)
+def test_csv_line_quoting(spark):
+    cases = {
+        'a,"b,c",d': ["a", "b,c", "d"],
+        'a,"say ""hi""",': ["a", 'say "hi"', ""],
+        " a , b": [" a ", " b"],
+        'a,b"c,d': ["a", 'b"c', "d"],
+        "": [""],
+        ",": ["", ""],
+        '"",""""': ["", '"'],
+        ",".join(["x"] * 20000): ["x"] * 20000,
+        'a,"open': None,
+        'a,"x"y,b': None,
+        'a,"""': None,
+    }
+    lines = spark.createDataFrame([(line,) for line in cases], "line string")
+    for row in lines.select("line", csv_fields(F.col("line")), csv_quoting_ok(F.col("line"))).collect():
+        want = cases[row[0]]
+        assert row[2] == (want is not None), row[0][:40]
+        assert want is None or row[1] == want
 
 
 def _zip(members: dict[str, bytes]) -> bytes:

@@ -6,9 +6,10 @@ import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tabsmith.functions.casting import DECIMAL_LITERAL, INTEGER_LITERAL, strict_bigint, strict_double
-from tabsmith.sources.archives import split_csv_line
+from tabsmith.sources.archives import csv_fields, csv_quoting_ok
 
 field = st.text(alphabet=st.characters(blacklist_characters="\n\r", blacklist_categories=("Cs",)), max_size=12)
 
@@ -23,19 +24,26 @@ def _encode(values: list[str], quote_all: bool) -> str:
     return ",".join(out)
 
 
-@given(st.lists(field, min_size=1, max_size=8), st.booleans())
-@settings(max_examples=300, deadline=None)
-def test_quoted_lines_round_trip(values, quote_all):
-    fields, ok = split_csv_line(_encode(values, quote_all))
-    assert ok and fields == values
+def _split(spark, lines: list[str]) -> list[tuple]:
+    df = spark.createDataFrame(list(enumerate(lines)), "i int, line string")
+    rows = df.select("i", csv_fields(F.col("line")), csv_quoting_ok(F.col("line"))).collect()
+    return [(r[1], r[2]) for r in sorted(rows)]
 
 
-@given(st.lists(field, min_size=1, max_size=5))
-@settings(max_examples=200, deadline=None)
-def test_unclosed_quote_is_malformed(values):
-    line = _encode(values, True)[:-1]  # drop the final closing quote
-    fields, ok = split_csv_line(line)
-    assert not ok and fields is None
+csv_rows = st.lists(st.tuples(st.lists(field, min_size=1, max_size=8), st.booleans()), min_size=20, max_size=40)
+
+
+@given(csv_rows)
+@settings(max_examples=15, deadline=None)
+def test_quoted_lines_round_trip(spark, rows):
+    assert _split(spark, [_encode(*row) for row in rows]) == [(values, True) for values, _ in rows]
+
+
+@given(csv_rows)
+@settings(max_examples=10, deadline=None)
+def test_unclosed_quote_is_malformed(spark, rows):
+    lines = [_encode(values, True)[:-1] for values, _ in rows]  # without the last closing quote
+    assert not any(ok for _, ok in _split(spark, lines))
 
 
 numeric_text = st.one_of(
