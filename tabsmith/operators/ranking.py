@@ -208,10 +208,36 @@ def rank_sum_auc(df: DataFrame, score: str, label: str) -> DataFrame:
     return ranked.agg(F.try_divide(wins, F.lit(denom if denom > 0 else None).cast("double")).alias("roc_auc"))
 
 
-def ntile(df: DataFrame, value: str, k: int, out: str = "tile") -> DataFrame:
+def grouped_cuts(hist: DataFrame, group: str, value: str, weight: str, k: int) -> DataFrame:
+    """Per group the ``cuts`` that divide its rows into ``k`` even parts, equal ones once.
+
+    Cut i is the smallest value with at least i/k of the group's weight at or
+    below it.  ``hist`` holds one row per group and distinct, non-NULL value.
+    All groups are sorted together by range, so one long group spreads over
+    many tasks; only one total per group and range is joined back.
+    """
+    ensure_checkpoint_dir(hist.sparkSession)
+    placed = hist.repartitionByRange(group, value).withColumn(_BUCKET, F.spark_partition_id()).checkpoint(eager=True)
+    in_group = Window.partitionBy(group)
+    sums = placed.groupBy(group, _BUCKET).agg(F.sum(weight).alias("_sum"))
+    offsets = sums.select(
+        group,
+        _BUCKET,
+        F.sum("_sum").over(in_group).alias("_total"),
+        (F.sum("_sum").over(in_group.orderBy(_BUCKET)) - F.col("_sum")).alias("_before"),
+    )
+    running = F.sum(weight).over(Window.partitionBy(group, _BUCKET).orderBy(value))
+    upto = placed.withColumn("_running", running).join(F.broadcast(offsets), [group, _BUCKET])
+    reached = (F.col("_before") + F.col("_running")) * F.lit(k)
+    cuts = [F.min(F.when(reached >= F.col("_total") * F.lit(i), F.col(value))) for i in range(1, k)]
+    return upto.groupBy(group).agg(F.array_distinct(F.array(*cuts)).alias("cuts"))
+
+
+def ntile(df: DataFrame, value: str | Sequence[Column], k: int, out: str = "tile") -> DataFrame:
     """Every row with its ``NTILE(k) OVER (ORDER BY value NULLS FIRST)`` number.
 
-    Rows are range-partitioned on the value plus a unique tiebreak, so a value
+    Instead of one column, ``value`` may be a list of sort expressions.
+    Rows are range-partitioned on the order plus a unique tiebreak, so a value
     held by many rows spreads over several tasks; each task numbers its sorted
     rows, and per-partition row counts (one per partition) give the global
     rank.  The sorted data is checkpointed once so counting and numbering see
@@ -222,7 +248,7 @@ def ntile(df: DataFrame, value: str, k: int, out: str = "tile") -> DataFrame:
     # Keep the input's own parallelism: its splits already reflect the data size.
     n_parts = max(1, df.rdd.getNumPartitions())
     keyed = df.withColumn("_tb", F.monotonically_increasing_id())
-    order = [F.col(value).asc_nulls_first(), F.col("_tb")]
+    order = [*([F.col(value).asc_nulls_first()] if isinstance(value, str) else value), F.col("_tb")]
     ranked = (
         keyed.repartitionByRange(n_parts, *order)
         .sortWithinPartitions(*order)

@@ -17,6 +17,7 @@ from tabsmith.operators.explain import global_attribution, local_explanations
 from tabsmith.operators.features import FeatureSpec, encoded, fit_encoder
 from tabsmith.operators.metrics import classification_metrics
 from tabsmith.operators.models import ModelCard, decision, fit_logistic, load_or_train, save_model, score
+from tabsmith.operators.ranking import ntile
 from tabsmith.plans.churn_profile import PREPARED_SQL, SUBSCRIBERS, with_model_columns
 from tabsmith.plans.sqlbits import rnd
 from tabsmith.workspace import Workspace
@@ -40,9 +41,12 @@ def split_rows(ws: Workspace) -> DataFrame:
     return with_model_columns(ws.read_source(SUBSCRIBERS))
 
 
-def train_classifier(ws: Workspace, split: DataFrame | None = None) -> tuple[PipelineModel, ModelCard]:
+def train_classifier(
+    ws: Workspace, split: DataFrame | None = None, name: str = MODEL_NAME
+) -> tuple[PipelineModel, ModelCard]:
+    """Fit the class-weighted model on the training rows of ``split`` and store it under ``name``."""
     split = split if split is not None else split_rows(ws)
-    model, card = fit_logistic(split.filter(F.col("is_train")), LABEL, SPEC, MODEL_NAME, balance=True)
+    model, card = fit_logistic(split.filter(F.col("is_train")), LABEL, SPEC, name, balance=True)
     save_model(ws, model, card)
     return model, card
 
@@ -99,6 +103,11 @@ def predict_holdout(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def risk_report(spark: SparkSession, source_dir: str, k: int = 30) -> DataFrame:
     """The ``k`` hold-out subscribers most likely to churn, with decision and outcome."""
+    return most_at_risk(predict_holdout(spark, source_dir), k)
+
+
+def most_at_risk(scored: DataFrame, k: int = 30) -> DataFrame:
+    """The ``k`` scored subscribers most likely to churn, with decision and outcome."""
     p = F.col(PROBABILITY)
     yes = p >= F.lit(0.5)
     churn = F.col("Churn")
@@ -108,7 +117,7 @@ def risk_report(spark: SparkSession, source_dir: str, k: int = 30) -> DataFrame:
         .when((churn == "Yes") & ~yes, F.lit("false negative"))
         .when((churn == "No") & yes, F.lit("false positive"))
     )
-    top = predict_holdout(spark, source_dir).orderBy(p.desc(), F.col(KEY).asc()).limit(k)
+    top = scored.orderBy(p.desc(), F.col(KEY).asc()).limit(k)
     return top.select(
         p.alias("_p"),
         KEY,
@@ -122,6 +131,37 @@ def risk_report(spark: SparkSession, source_dir: str, k: int = 30) -> DataFrame:
     ).orderBy(F.col("_p").desc(), F.col(KEY).asc()).drop("_p")
 
 
+def lift_by_tile(scored: DataFrame, tiles: int = 10) -> DataFrame:
+    """Leavers reached when subscribers are contacted from the highest churn probability down.
+
+    One row per tile of near-equal size, riskiest first: its leavers and churn
+    rate, how that compares with everyone's (``lift``), and the share of all
+    leavers reached up to and including it.  Ties go by customerID.
+    """
+    order = [F.col(PROBABILITY).desc(), F.col(KEY).asc()]
+    per_tile = ntile(scored.select(KEY, LABEL, PROBABILITY), order, tiles).groupBy("tile").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(LABEL).cast("bigint").alias("churned"), F.avg(PROBABILITY).alias("_mean")
+    )
+    # At most ``tiles`` rows are left here.
+    everyone, so_far = Window.partitionBy(), Window.orderBy("tile")
+    rate = safe_ratio("churned", "rows")
+    all_churned = F.sum("churned").over(everyone)
+    return per_tile.select(
+        "tile",
+        "rows",
+        "churned",
+        round_half_away("_mean", 4).alias("mean_probability"),
+        round_half_away(F.lit(100.0) * rate, 2).alias("churn_rate_pct"),
+        round_half_away(safe_ratio(rate, safe_ratio(all_churned, F.sum("rows").over(everyone))), 4).alias("lift"),
+        round_half_away(safe_ratio(F.lit(100.0) * F.sum("churned").over(so_far), all_churned), 2).alias("captured_pct"),
+    ).orderBy("tile")
+
+
+def lift_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per tenth of the hold-out subscribers, riskiest first: churn rate, lift and leavers reached so far."""
+    return lift_by_tile(predict_holdout(spark, source_dir))
+
+
 def global_explain(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 19 source features ranked by mean absolute log-odds contribution over training rows."""
     ws = Workspace(spark, source_dir)

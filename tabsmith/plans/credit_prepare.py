@@ -62,20 +62,27 @@ def split_frame(raw: DataFrame, fraction: float = 0.7, seed: str | int = 42) ->
 
 # ------------------------------------------------------------------- jobs
 def feature_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Define (or replace) the working view ``credit_data`` and return it."""
+    """Define (or replace) the working view ``credit_data`` in the source's database and return it.
+
+    The view outlives the session, stores no rows and reads the raw table anew each time.
+    """
     ws = Workspace(spark, source_dir)
-    return ws.create_view(feature_view_frame(ws.read_source(HOLDERS)), VIEW_NAME)
+    return ws.create_view(feature_view_sql(f"parquet.`{ws.source_path(HOLDERS)}`"), VIEW_NAME)
 
 
-_TOTALS_SQL = (
+TOTALS_SQL = (
     "(pay_amt_1 + pay_amt_2 + pay_amt_3 + pay_amt_4 + pay_amt_5 + pay_amt_6) AS total_paid_6m, "
     "(bill_amt_1 + bill_amt_2 + bill_amt_3 + bill_amt_4 + bill_amt_5 + bill_amt_6) AS total_billed_6m"
 )
 _RAW_MIDDLE = ", ".join(["sex", "education_level", "marital_status", "age", *PAY_STATUS, *BILLS, *PAYMENTS, DEFAULT_FLAG])
 
-FEATURE_VIEW_SQL = f"""
-SELECT holder_id, limit_balance AS credit_limit, {_RAW_MIDDLE}, {_TOTALS_SQL}
-FROM card_holders WHERE limit_balance IS NOT NULL"""
+
+def feature_view_sql(holders: str) -> str:
+    """The working view over the relation ``holders``, as SQL."""
+    return f"SELECT holder_id, limit_balance AS credit_limit, {_RAW_MIDDLE}, {TOTALS_SQL} FROM {holders} WHERE limit_balance IS NOT NULL"
+
+
+FEATURE_VIEW_SQL = feature_view_sql(HOLDERS)
 
 
 def null_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -128,7 +135,7 @@ def prepare_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return ws.save_table(typed_frame(ws.read_source(HOLDERS)), PREPARED_TABLE)
 
 
-_TYPED_MIDDLE = ", ".join(
+TYPED_SQL = ", ".join(
     [f"{to_bigint(c)} AS {c}" for c in CODES]
     + ["age"]
     + [f"{to_double(c)} AS {c}" for c in PAY_STATUS]
@@ -137,8 +144,8 @@ _TYPED_MIDDLE = ", ".join(
     + [f"{to_bigint(DEFAULT_FLAG)} AS {DEFAULT_FLAG}"]
 )
 PREPARE_TABLE_SQL = f"""
-SELECT holder_id, credit_limit, {", ".join(["sex", "education_level", "marital_status", "age", *PAY_STATUS, *BILLS, *PAYMENTS, DEFAULT_FLAG])}, {_TOTALS_SQL}
-FROM (SELECT holder_id, limit_balance AS credit_limit, {_TYPED_MIDDLE} FROM card_holders)"""
+SELECT holder_id, credit_limit, {", ".join(["sex", "education_level", "marital_status", "age", *PAY_STATUS, *BILLS, *PAYMENTS, DEFAULT_FLAG])}, {TOTALS_SQL}
+FROM (SELECT holder_id, limit_balance AS credit_limit, {TYPED_SQL} FROM card_holders)"""
 
 
 def split_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -150,6 +157,27 @@ def split_table(spark: SparkSession, source_dir: str) -> DataFrame:
 SPLIT_TABLE_SQL = f"SELECT *, {sql_split('holder_id')} AS is_train FROM ({PREPARE_TABLE_SQL})"
 
 
+def workspace_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the working view and both tables in one database, and report them as a new session finds them."""
+    ws = Workspace(spark, source_dir)
+    feature_view(spark, source_dir)
+    prepare_table(spark, source_dir)
+    split_table(spark, source_dir)
+    later = spark.newSession()
+    rows = []
+    for name in (VIEW_NAME, PREPARED_TABLE, SPLIT_TABLE):
+        kind = "view" if later.catalog.getTable(ws.table_name(name)).tableType == "VIEW" else "table"
+        found = later.table(ws.table_name(name))
+        rows.append((name, kind, found.count(), len(found.columns)))
+    return spark.createDataFrame(rows, "object_name string, object_type string, n_rows bigint, n_columns int")
+
+
+WORKSPACE_PUBLISH_SQL = f"""
+SELECT '{VIEW_NAME}' AS object_name, 'view' AS object_type, count(*)::BIGINT AS n_rows, 27::INTEGER AS n_columns FROM ({FEATURE_VIEW_SQL})
+UNION ALL SELECT '{PREPARED_TABLE}', 'table', count(*)::BIGINT, 27 FROM card_holders
+UNION ALL SELECT '{SPLIT_TABLE}', 'table', count(*)::BIGINT, 28 FROM card_holders"""
+
+
 def cast_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per cast text column: raw NULLs and values lost to failed casts, in table order."""
     raw = raw_holders(spark, source_dir)

@@ -60,6 +60,18 @@ def _archives(ws: Workspace) -> DataFrame:
     return ws.read_source(ARCHIVES)
 
 
+def set_rejects_aside(ws: Workspace, lines: DataFrame) -> tuple[int, int, int]:
+    """Store malformed lines and unreadable archives in their tables; count good lines, bad lines and such archives."""
+    ws.save_table(bad_rows(lines), QUARANTINE_TABLE)
+    ws.save_table(lines.filter(F.col("kind") == "unreadable").select("source_path", "modification_time"), UNREADABLE_TABLE)
+    good, bad, unreadable = lines.agg(
+        F.count_if("good"), F.count_if(F.col("reason").isNotNull()), F.count_if(F.col("kind") == "unreadable")
+    ).first()
+    if unreadable:
+        log.warning("%d archives do not open; they are listed in table %s", unreadable, UNREADABLE_TABLE)
+    return good, bad, unreadable
+
+
 # -------------------------------------------------------------------- jobs
 def archive_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unzip and parse the exports; replace ``telco_churn`` with good rows, quarantine the rest.
@@ -69,18 +81,9 @@ def archive_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     ws = Workspace(spark, source_dir)
     lines = ws.checkpoint(classified_lines(_archives(ws)))
-    ws.save_table(bad_rows(lines), QUARANTINE_TABLE)
-    ws.save_table(lines.filter(F.col("kind") == "unreadable").select("source_path", "modification_time"), UNREADABLE_TABLE)
+    good, bad, _ = set_rejects_aside(ws, lines)
     loaded = ws.save_table(good_rows(lines), LOADED_TABLE)
-    counts = lines.agg(
-        F.count_if(F.col("good")).alias("good"),
-        F.count_if(F.col("reason").isNotNull()).alias("bad"),
-        F.count_if(F.col("kind") == "unreadable").alias("unreadable"),
-    ).first()
-    if counts["unreadable"]:
-        log.warning("%d archives do not open; they are listed in table %s", counts["unreadable"], UNREADABLE_TABLE)
-    log.info("loaded %d rows x %d columns into %s; %d lines quarantined",
-             counts["good"], len(loaded.columns), LOADED_TABLE, counts["bad"])
+    log.info("loaded %d rows x %d columns into %s; %d lines quarantined", good, len(loaded.columns), LOADED_TABLE, bad)
     return loaded
 
 

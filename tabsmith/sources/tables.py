@@ -50,9 +50,9 @@ def create_schema(spark: SparkSession, name: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
 
 
-def create_view(ws: Workspace, df: DataFrame, name: str) -> DataFrame:
-    """Define or replace a named view of ``df``."""
-    return ws.create_view(df, name)
+def create_view(ws: Workspace, query: str, name: str) -> DataFrame:
+    """Define or replace a lasting view of a SQL query in the workspace's database."""
+    return ws.create_view(query, name)
 
 
 def create_table_as(ws: Workspace, df: DataFrame, name: str) -> DataFrame:

@@ -111,10 +111,11 @@ class Workspace:
     def has_table(self, name: str) -> bool:
         return bool(self._versions(self.table_path(name), "_SUCCESS"))
 
-    def create_view(self, df: DataFrame, name: str) -> DataFrame:
-        """Define or replace a session view; views are named without the database."""
-        df.createOrReplaceTempView(name)
-        return self.spark.table(name)
+    def create_view(self, query: str, name: str) -> DataFrame:
+        """Define or replace a lasting view of the SQL ``query``; later sessions find it by name in the database."""
+        self._ensure_db()
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.table_name(name)} AS {query}")
+        return self.spark.table(self.table_name(name))
 
     # ------------------------------------------------------------------ models
     def model_path(self, name: str) -> str:

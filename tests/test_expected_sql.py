@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tabsmith.plans import churn_model, churn_profile, credit_prepare, credit_profile, requests
+from tabsmith.plans import churn_model, churn_profile, credit_drift, credit_prepare, credit_profile, requests
 
 from .conftest import assert_same_rows, data_root, duck
 
@@ -41,6 +41,8 @@ CASES = [
     (credit_prepare.holders_conflicts, credit_prepare.HOLDERS_CONFLICTS_SQL, False),
     (credit_prepare.holders_distinct, credit_prepare.HOLDERS_DISTINCT_SQL, False),
     (credit_prepare.holders_current, credit_prepare.HOLDERS_CURRENT_SQL, False),
+    (credit_prepare.workspace_publish, credit_prepare.WORKSPACE_PUBLISH_SQL, False),
+    (credit_drift.feature_drift, credit_drift.FEATURE_DRIFT_SQL, False),
     (credit_profile.limit_summary_exact, credit_profile.LIMIT_SUMMARY_EXACT_SQL, False),
     (credit_profile.limit_deciles, credit_profile.LIMIT_DECILES_SQL, True),
     (credit_profile.age_bands, credit_profile.AGE_BANDS_SQL, True),

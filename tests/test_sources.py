@@ -45,8 +45,10 @@ def test_stored_table_view_and_types(spark):
     assert stored.count() == 2
     again = tables.load_table(ws, df.filter("id = 1"), "t_small")
     assert again.count() == 1
-    view = tables.create_view(ws, df, "v_small")
-    assert tables.scan_table(spark, "v_small").count() == view.count() == 2
+    view = tables.create_view(ws, f"SELECT s FROM {ws.table_name('t_small')}", "v_small")
+    assert view.count() == 1
+    tables.load_table(ws, df, "t_small")
+    assert tables.scan_table(spark.newSession(), ws.table_name("v_small")).count() == 2
     types = [tuple(r) for r in tables.column_types(df).collect()]
     assert types == [("id", "bigint", 1), ("s", "string", 2)]
 
