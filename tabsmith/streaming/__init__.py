@@ -2,7 +2,7 @@
 
 Sources are file streams over landing folders (new files are picked up in
 modification-time order, each exactly once, tracked in the checkpoint).
-Sinks write each micro-batch to a folder named by its batch id, so a batch
-replayed after a failure overwrites its own earlier attempt instead of
-adding rows twice.
+Sinks append to tables partitioned by micro-batch, so a batch replayed after a
+failure replaces its own earlier attempt instead of adding rows twice. A table
+and the checkpoint of the stream that fills it belong together.
 """

@@ -5,7 +5,7 @@ folder; each file is processed exactly once (the checkpoint records which
 files were taken), in modification-time order, and an archive that lands
 late for an earlier month is still taken.  Each micro-batch is parsed like
 the batch load, and its good rows and malformed lines are appended to two
-outputs keyed by batch id.
+tables.
 """
 
 from __future__ import annotations
@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabsmith.plans.exports import bad_rows, classified_lines, good_rows, merge_into_current
-from tabsmith.streaming.sinks import read_batches, write_batch
+from tabsmith.streaming.sinks import append_batch, create_appended
 from tabsmith.workspace import Workspace
 
 # Files older than this, relative to the newest file seen, would be skipped by
 # the file source; archives may land weeks late, so keep it wide.
 MAX_FILE_AGE = "36500d"
+LANDED_TABLE, LANDED_QUARANTINE = "telco_churn_landed", "telco_churn_landed_quarantine"
 
 
 def landed_archives(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -43,15 +44,16 @@ def landed_archives(spark: SparkSession, landing_dir: str, files_per_batch: int
     return stream.select(rel.alias("path"), F.col("modificationTime").alias("modification_time"), "length", "content")
 
 
-def start_ingest(
-    archives: DataFrame, rows_path: str, quarantine_path: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
-    """Start appending parsed good rows and quarantined lines of each micro-batch."""
+def start_ingest(archives: DataFrame, ws: Workspace, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start appending good rows to ``telco_churn_landed`` and malformed lines to its quarantine table."""
+    expected = classified_lines(archives)
+    create_appended(ws, LANDED_TABLE, good_rows(expected).schema)
+    create_appended(ws, LANDED_QUARANTINE, bad_rows(expected).schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         lines = classified_lines(batch).persist()
-        write_batch(good_rows(lines), rows_path, batch_id)
-        write_batch(bad_rows(lines), quarantine_path, batch_id)
+        append_batch(ws, good_rows(lines), LANDED_TABLE, batch_id)
+        append_batch(ws, bad_rows(lines), LANDED_QUARANTINE, batch_id)
         lines.unpersist()
 
     writer = archives.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -59,10 +61,6 @@ def start_ingest(
     return writer.start()
 
 
-def ingested_rows(spark: SparkSession, rows_path: str, schema: str) -> DataFrame:
-    return read_batches(spark, rows_path, schema).drop("batch_id")
-
-
 def start_current_upsert(
     archives: DataFrame, ws: Workspace, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:

@@ -13,14 +13,19 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tabsmith.operators.models import ModelCard
 from tabsmith.plans.credit_model import score_requests
-from tabsmith.streaming.sinks import read_batches, write_batch
+from tabsmith.streaming.sinks import BATCH, append_batch, create_appended
+from tabsmith.workspace import Workspace
 
 # A repeated delivery is recognised for this long after the first one was received. The watermark
 # follows the time of receipt, so neither a late request nor a submission dated in the future loses rows.
 WATERMARK_DELAY = "11 days"
+SCORED_TABLE = "credit_limit_predictions_live"
+HOLDER_DAYS_TABLE, DAILY_TABLE = "limit_request_holder_days", "limit_requests_daily"
+COUNTS = ["requests", "holders", "late_requests"]
 
 
 def unique_request_stream(requests: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
@@ -34,27 +39,17 @@ def _writer(df: DataFrame, process, checkpoint: str, available_now: bool):
 
 
 def start_scoring(
-    requests: DataFrame,
-    model: PipelineModel,
-    card: ModelCard,
-    output_path: str,
-    checkpoint: str,
-    available_now: bool = True,
+    requests: DataFrame, model: PipelineModel, card: ModelCard, ws: Workspace, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Score each new request once with the stored model; append predictions per batch."""
+    """Score each new request once with the stored model; append to ``credit_limit_predictions_live``."""
+    create_appended(ws, SCORED_TABLE, score_requests(model, card, requests).schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(score_requests(model, card, batch), output_path, batch_id)
+        append_batch(ws, score_requests(model, card, batch), SCORED_TABLE, batch_id)
 
     return _writer(unique_request_stream(requests), process, checkpoint, available_now).start()
 
 
-def scored_requests(spark: SparkSession, output_path: str) -> DataFrame:
-    return read_batches(
-        spark, output_path, "request_id bigint, holder_id bigint, submitted_at timestamp, predicted_credit_limit double"
-    ).drop("batch_id")
-
-
 def utc_day(ts: str, spark: SparkSession) -> F.Column:
     """Calendar day of a timestamp in UTC, whatever the session time zone."""
     tz = spark.conf.get("spark.sql.session.timeZone")
@@ -62,26 +57,22 @@ def utc_day(ts: str, spark: SparkSession) -> F.Column:
 
 
 def start_daily_volume(
-    requests: DataFrame,
-    state_path: str,
-    output_path: str,
-    checkpoint: str,
-    late_after: str = "1 hour",
-    available_now: bool = True,
+    requests: DataFrame, ws: Workspace, checkpoint: str, late_after: str = "1 hour", available_now: bool = True
 ) -> StreamingQuery:
-    """Maintain per-day counts of unique requests, distinct holders and late requests.
-
-    Requests are unique after the watermark de-duplication, so request and
-    late counts are additive.  Distinct holders are counted by the
-    (day, holder) pairs a batch sees for the first time: an anti-join against
-    the pairs stored by earlier batches, reading only the days the batch
-    touches.  Each batch stores its new pairs and its per-day deltas under its
-    own batch id, and republishes the touched days as the sum of all deltas
-    (dynamic partition overwrite), so a replayed batch reproduces exactly the
-    same rows and nothing is counted twice.
+    """Maintain per-day counts of unique requests, distinct holders and late requests in ``limit_requests_daily``.
+
+    Requests are unique after the watermark de-duplication, so their counts
+    add up.  Holders are counted when a batch sees them for the first time on
+    a day.  Both tables are partitioned by day, and a batch reads and replaces
+    only the days it touches.  A day's row keeps its counts before and after
+    the last batch that changed it, so that batch, when replayed, starts from
+    the same counts and nothing is counted twice.
     """
     spark = requests.sparkSession
-    pairs_path, deltas_path = f"{state_path}/holder_days", f"{state_path}/deltas"
+    counts = ", ".join(f"{c}: bigint" for c in COUNTS)
+    pairs_schema, daily_schema = f"holder_id bigint, day date, {BATCH} bigint", f"before struct<{counts}>, after struct<{counts}>, {BATCH} bigint, day date"
+    ws.create_parted_table(HOLDER_DAYS_TABLE, StructType.fromDDL(pairs_schema), ["day", BATCH])
+    ws.create_parted_table(DAILY_TABLE, StructType.fromDDL(daily_schema), ["day"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
@@ -89,39 +80,24 @@ def start_daily_volume(
             "holder_id",
             (F.col("received_at") > F.col("submitted_at") + F.expr(f"INTERVAL {late_after}")).alias("late"),
         ).persist()
-        days = [r["day"] for r in rows.select("day").distinct().collect()]
-        if not days:
-            rows.unpersist()
-            return
-        pairs = rows.select("day", "holder_id").distinct()
-        seen = read_batches(spark, pairs_path, "day date, holder_id bigint, batch_id bigint")
-        if "batch_id" in seen.columns:
-            seen = seen.filter(F.col("batch_id") < F.lit(batch_id))
-        seen = seen.filter(F.col("day").isin(days)).select("day", "holder_id")
-        new_pairs = pairs.join(seen, ["day", "holder_id"], "left_anti").persist()
-        write_batch(new_pairs, pairs_path, batch_id, partition_by=["day"])
-        counts = rows.groupBy("day").agg(
-            F.count(F.lit(1)).alias("requests"), F.count_if("late").alias("late_requests")
-        )
-        holders = new_pairs.groupBy("day").agg(F.count(F.lit(1)).alias("holders"))
-        deltas = counts.join(holders, "day", "left").fillna(0, ["holders"])
-        write_batch(deltas, deltas_path, batch_id)
-        totals = (
-            read_batches(spark, deltas_path, "day date, requests bigint, late_requests bigint, holders bigint")
-            .filter(F.col("day").isin(days))
-            .groupBy("day")
-            .agg(
-                F.sum("requests").cast("bigint").alias("requests"),
-                F.sum("holders").cast("bigint").alias("holders"),
-                F.sum("late_requests").cast("bigint").alias("late_requests"),
-            )
-        )
-        (
-            totals.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(output_path)
+        touched = F.col("day").isin([r["day"] for r in rows.select("day").distinct().collect()])
+        seen = ws.parted_table(HOLDER_DAYS_TABLE, batch.sparkSession).filter(touched & (F.col(BATCH) < batch_id))
+        new_pairs = rows.select("day", "holder_id").distinct().join(seen, ["day", "holder_id"], "left_anti").persist()
+        ws.replace_parts(new_pairs.withColumn(BATCH, F.lit(batch_id).cast("bigint")), HOLDER_DAYS_TABLE)
+
+        added = rows.groupBy("day").agg(F.count(F.lit(1)).alias("requests"), F.count_if("late").alias("late_requests"))
+        added = added.join(new_pairs.groupBy("day").agg(F.count(F.lit(1)).alias("holders")), "day", "left")
+        stored = ws.parted_table(DAILY_TABLE, batch.sparkSession).filter(touched)
+        start = F.when(F.col(BATCH) == batch_id, F.col("before")).otherwise(F.col("after"))
+        both = added.join(stored.select("day", start.alias("start")), "day", "left")
+        before = [F.coalesce(F.col(f"start.{c}"), F.lit(0)) for c in COUNTS]
+        updated = both.select(
+            F.struct(*[b.alias(c) for b, c in zip(before, COUNTS)]).alias("before"),
+            F.struct(*[(b + F.coalesce(F.col(c), F.lit(0))).alias(c) for b, c in zip(before, COUNTS)]).alias("after"),
+            F.lit(batch_id).cast("bigint").alias(BATCH),
+            "day",
         )
+        ws.replace_parts(updated, DAILY_TABLE)
         new_pairs.unpersist()
         rows.unpersist()
 
@@ -136,9 +112,6 @@ SELECT CAST(timezone('UTC', submitted_at) AS DATE) AS day, count(DISTINCT reques
 FROM limit_requests GROUP BY 1 ORDER BY 1"""
 
 
-def daily_volume(spark: SparkSession, output_path: str) -> DataFrame:
-    try:
-        out = spark.read.parquet(output_path)
-    except Exception:
-        return spark.createDataFrame([], "day date, requests bigint, holders bigint, late_requests bigint")
-    return out.select("day", "requests", "holders", "late_requests").orderBy("day")
+def daily_volume(ws: Workspace) -> DataFrame:
+    """The published counts per day."""
+    return ws.parted_table(DAILY_TABLE).select("day", "after.*").orderBy("day")

@@ -1,29 +1,26 @@
-"""Idempotent micro-batch outputs."""
+"""Tables that streams append to, one partition per micro-batch."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
-from pyspark.sql import DataFrame, SparkSession
+from tabsmith.workspace import Workspace
 
+BATCH = "batch_id"
 
-def batch_folder(path: str, batch_id: int) -> str:
-    return f"{path.rstrip('/')}/batch_id={batch_id}"
 
+def create_appended(ws: Workspace, name: str, schema: StructType) -> None:
+    """Make sure a table of ``schema`` exists for :func:`append_batch`."""
+    ws.create_parted_table(name, StructType([*schema.fields]).add(BATCH, LongType()), [BATCH])
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Write one micro-batch under ``path/batch_id=<id>``, replacing an earlier attempt of that batch."""
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(batch_folder(path, batch_id))
 
+def append_batch(ws: Workspace, df: DataFrame, name: str, batch_id: int) -> None:
+    """Append one micro-batch to table ``name``. The same batch again, after a failure, replaces its first attempt."""
+    ws.replace_parts(df.withColumn(BATCH, F.lit(batch_id).cast("bigint")), name)
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All batches written under ``path``, with their ``batch_id`` (empty with ``schema`` when none yet)."""
-    try:
-        return spark.read.option("basePath", path).parquet(f"{path.rstrip('/')}/batch_id=*")
-    except Exception as exc:  # no batch written yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+
+def appended(ws: Workspace, name: str) -> DataFrame:
+    """All rows appended so far."""
+    return ws.parted_table(name).drop(BATCH)

@@ -23,6 +23,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _join(root: str, *parts: str) -> str:
@@ -66,10 +67,14 @@ class Workspace:
     def table_path(self, name: str) -> str:
         return _join(self.warehouse, f"{self.database}.db", name)
 
+    def _storage(self, root: str):
+        """The folder ``root`` as a Hadoop path, and the file system it is on."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(root)
+        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
     def _versions(self, root: str, complete: str) -> list[str]:
         """Folders below ``root`` that hold the file ``complete``, oldest first. Unreadable storage raises."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(root)
-        store = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        path, store = self._storage(root)
         names = sorted(f.getPath().getName() for f in store.listStatus(path)) if store.exists(path) else []
         return [_join(root, n) for n in names if n.startswith("v") and store.exists(path.suffix(f"/{n}/{complete}"))]
 
@@ -111,6 +116,32 @@ class Workspace:
     def has_table(self, name: str) -> bool:
         return bool(self._versions(self.table_path(name), "_SUCCESS"))
 
+    def create_parted_table(self, name: str, schema: StructType, by: list[str]) -> None:
+        """Make sure table ``name``, partitioned by the columns ``by``, is registered with all stored partitions."""
+        self._ensure_db()
+        full = self.table_name(name)
+        if not self.spark.catalog.tableExists(full):
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {full} ({columns}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
+                f"PARTITIONED BY ({', '.join(by)}) LOCATION '{self.table_path(name)}'"
+            )
+            path, store = self._storage(self.table_path(name))
+            store.mkdirs(path)
+            self.spark.sql(f"MSCK REPAIR TABLE {full}")
+
+    def replace_parts(self, df: DataFrame, name: str) -> None:
+        """Store ``df`` in a partitioned table, replacing only the partitions that ``df`` has rows for."""
+        full = self.table_name(name)
+        df.select(*self.spark.table(full).columns).write.insertInto(full, overwrite=True)
+        self.spark.catalog.refreshTable(full)
+
+    def parted_table(self, name: str, session: SparkSession | None = None) -> DataFrame:
+        """A partitioned table as it is now, read in ``session`` (by default the workspace's own)."""
+        session = session or self.spark
+        session.catalog.refreshTable(self.table_name(name))
+        return session.table(self.table_name(name))
+
     def create_view(self, query: str, name: str) -> DataFrame:
         """Define or replace a lasting view of the SQL ``query``; later sessions find it by name in the database."""
         self._ensure_db()
