@@ -45,6 +45,7 @@ CASES = [
     (credit_drift.feature_drift, credit_drift.FEATURE_DRIFT_SQL, False),
     (credit_profile.limit_summary_exact, credit_profile.LIMIT_SUMMARY_EXACT_SQL, False),
     (credit_profile.limit_deciles, credit_profile.LIMIT_DECILES_SQL, True),
+    (credit_profile.default_by_pay_status, credit_profile.DEFAULT_BY_PAY_STATUS_SQL, False),
     (credit_profile.age_bands, credit_profile.AGE_BANDS_SQL, True),
     (credit_profile.limit_correlations, credit_profile.LIMIT_CORRELATIONS_SQL, False),
     (credit_profile.limit_single_fit, credit_profile.LIMIT_SINGLE_FIT_SQL, False),
@@ -94,3 +95,20 @@ def test_sketch_medians_per_segment_within_rank_band(spark):
             assert _within_rank_band(group, r["median_limit"], 0.5), r["sex"]
         else:
             assert r["median_limit"] is None
+
+
+def test_reports_with_sketch_medians_equal_sql_elsewhere(spark):
+    """All columns but the approximate medians, which stay within their rank band."""
+    src, con = os.path.join(data_root(), "sf0.01"), duck("sf0.01")
+    cases = [
+        (credit_profile.age_summary, credit_profile.AGE_SUMMARY_SQL, "median_age"),
+        (credit_profile.profile_by_education, credit_profile.PROFILE_BY_EDUCATION_SQL, "median_limit"),
+    ]
+    for job, sql, median in cases:
+        assert_same_rows(job(spark, src).drop(median), f"SELECT * EXCLUDE ({median}) FROM ({sql})", con)
+    typed = credit_profile.typed(spark, src).select("age", "education_level", "credit_limit").collect()
+    ages = [r["age"] for r in typed if r["age"] is not None]
+    assert _within_rank_band(ages, credit_profile.age_summary(spark, src).first()["median_age"], 0.5)
+    for r in credit_profile.profile_by_education(spark, src).collect():
+        limits = [x["credit_limit"] for x in typed if x["education_level"] == r["education_level"] and x["credit_limit"] is not None]
+        assert _within_rank_band(limits, r["median_limit"], 0.5) if limits else r["median_limit"] is None
