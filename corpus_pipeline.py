@@ -1,4 +1,8 @@
-"""From raw documents to token ids, in stages that are each stored before the next begins."""
+"""From raw documents to token ids, in stages that are each stored before the next begins.
+
+Null and empty texts pass through every stage that has no reason to drop them,
+and so do rows without a ``doc_id``. Only the columns of documents are kept.
+"""
 
 from __future__ import annotations
 
@@ -27,10 +31,16 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates the document with the smallest id."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(COLUMNS)
+    """Of each group of near-duplicates the document with the smallest id.
+
+    Of a row delivered several times one stays; rows that share an id but not
+    their content all stay.
+    """
+    groups = near_duplicates.near_duplicate_groups(docs).where("doc_id is not null").groupBy("doc_id")
+    # Ids that need more than a look at one row: copies of other documents, and repeated rows.
+    marked = groups.agg(F.min("component_id").alias("component_id"), F.count("*").alias("n")).where("doc_id <> component_id or n > 1").checkpoint()
+    repeated = docs.join(marked.where("doc_id = component_id"), "doc_id", "left_semi").select(COLUMNS).distinct()
+    return docs.join(marked, "doc_id", "left_anti").select(COLUMNS).unionByName(repeated)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -222,7 +222,11 @@ def encode(docs: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN, key: str
 
 
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
-    """All rows and columns of ``encoded`` with ``decoded``, the bytes that ``ids`` stand for (null: none)."""
+    """All rows and columns of ``encoded`` with ``decoded``, the bytes that ``ids`` stand for (null: none).
+
+    A column ``decoded`` is replaced.
+    """
+    encoded = encoded.drop("decoded")
     names = encoded.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -35,14 +35,14 @@ SHORTEST_VALUE, SHORTEST_ACCESS = 8, 16
 #: Characters between the beginnings of two spans that may belong together.
 SCOPE = 300
 
-# Two noncharacters, which no pattern matches, enclose every match.
+# Two noncharacters enclose every match; in the text itself a control character, which no pattern matches either, stands for them.
 _OPEN, _CLOSE = "￾", "￿"
 
 
 def _cut_at_matches(text: Column, kind: int) -> Column:
     """The text's parts between and inside matches, in turn; of each the length, and whether it is a span to report."""
     test, pattern = PATTERNS[KINDS[kind]]
-    parts = F.split(F.regexp_replace(F.translate(text, _OPEN + _CLOSE, "  "), pattern, f"{_OPEN}$0{_CLOSE}"), f"[{_OPEN}{_CLOSE}]")
+    parts = F.split(F.regexp_replace(F.translate(text, _OPEN + _CLOSE, "\x01\x01"), pattern, f"{_OPEN}$0{_CLOSE}"), f"[{_OPEN}{_CLOSE}]")
     long_enough = {
         "assign": lambda part: F.char_length(F.regexp_extract(part, pattern, 1)) >= SHORTEST_VALUE,
         "access": lambda part: F.char_length(part) >= SHORTEST_ACCESS,
