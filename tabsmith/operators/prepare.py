@@ -103,3 +103,16 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str]
     ordered = list(order) + [c for c in rest if c not in order]
     best = df.groupBy(*keys).agg(F.max(F.struct(*[F.col(c) for c in ordered])).alias("_best"))
     return best.select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns])
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """``df`` in at least as many partitions as there are cores, for rows that are small but costly to work on.
+
+    A table may pack all its rows into one file split, which one task would
+    read; hashing by ``key`` moves them once, so that every core takes part.
+    Streams and inputs that are already wide are left alone.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= target else df.repartition(target, key)

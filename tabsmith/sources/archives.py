@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabsmith.functions.casting import DECIMAL_LITERAL, INTEGER_LITERAL
+from tabsmith.operators.prepare import spread
 
 # One row per line of a CSV member ("data"), per CSV member ("member"), or per
 # archive that does not open ("unreadable").
@@ -124,21 +125,6 @@ def _explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame.from_records(buf, columns=cols)
 
 
-def spread(archives: DataFrame, path_col: str = "path") -> DataFrame:
-    """Spread archives over at least the default parallelism so they are opened in parallel.
-
-    A table may pack many archives into one file split; hashing by path moves
-    the compressed bytes once so that decompression runs on every core.
-    Streaming inputs and inputs that are already wide are left alone.
-    """
-    if archives.isStreaming:
-        return archives
-    target = archives.sparkSession.sparkContext.defaultParallelism
-    if archives.rdd.getNumPartitions() >= target:
-        return archives
-    return archives.repartition(target, path_col)
-
-
 def archive_lines(archives: DataFrame, path_col: str = "path", time_col: str = "modification_time") -> DataFrame:
     """Explode landed archives into one row per member line (see :data:`LINE_SCHEMA`)."""
     src = spread(archives, path_col).select(
