@@ -15,6 +15,8 @@ from tabsmith.llm import byte_bpe, decontamination, line_dedup, near_duplicates,
 from tabsmith.workspace import Workspace
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+#: Texts that share four fifths of their shingles are copies; two of them miss each other with a chance of about 1 in 300,000.
+COPIES = near_duplicates.MinHashParams(percent=80, bands=32, rows=5, slack=0.17)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +38,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Of a row delivered several times one stays; rows that share an id but not
     their content all stay.
     """
-    groups = near_duplicates.near_duplicate_groups(docs).where("doc_id is not null").groupBy("doc_id")
+    groups = near_duplicates.near_duplicate_groups(docs, COPIES).where("doc_id is not null").groupBy("doc_id")
     # Ids that need more than a look at one row: copies of other documents, and repeated rows.
     marked = groups.agg(F.min("component_id").alias("component_id"), F.count("*").alias("n")).where("doc_id <> component_id or n > 1").checkpoint()
     repeated = docs.join(marked.where("doc_id = component_id"), "doc_id", "left_semi").select(COLUMNS).distinct()
