@@ -4,9 +4,9 @@ Patterns that are telling by themselves (an assignment to a name like
 ``password``, an access key id, a long hexadecimal string) are always reported.
 Weak candidates, which most texts hold for innocent reasons, count only as a
 part of a credential: a random-looking key or an account name near an access id
-or secret, an address near a secret. Nearness is an interval join: a window over
-the distance between spans of one text looks for complementary parts, so no
-pairs are made.
+or secret, an address near a secret. Nearness is an interval join on the gap
+between spans: windows over the spans of one text carry the furthest end before
+and the nearest beginning after each of them, so no pairs are made.
 
 Everything is Spark SQL. Texts stay in the task that reads them; only lengths
 and places of spans are shuffled.
@@ -32,7 +32,7 @@ PATTERNS = {
 KINDS = list(PATTERNS)
 #: Fewest characters: of an assigned value, and of an access key id.
 SHORTEST_VALUE, SHORTEST_ACCESS = 8, 16
-#: Characters between the beginnings of two spans that may belong together.
+#: Most characters between the end of one span and the beginning of the next that may belong together.
 SCOPE = 300
 
 # Two noncharacters enclose every match; in the text itself a control character, which no pattern matches either, stands for them.
@@ -75,10 +75,14 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     # The part before the first match is never a span; it stays so that every text has a row.
     spans = rows.withColumn("end", ends).where("found or place = 0 or kind is null").withColumn("start", F.col("end") - F.col("length"))
     spans = spans.withColumn("kind", F.when(F.col("found"), F.col("kind")))
-    near = Window.partitionBy("_row").orderBy("start").rangeBetween(-scope, scope)
+    in_text = Window.partitionBy("_row")
+    before, after = (in_text.orderBy(o).rangeBetween(Window.unboundedPreceding, 0) for o in (F.asc("start"), F.desc("start")))
 
     def beside(*kinds: str) -> Column:
-        return F.coalesce(F.max(F.col("kind").isin([KINDS.index(k) for k in kinds])).over(near), F.lit(False))
+        """Whether a span of these kinds overlaps this one, or lies no more than ``scope`` characters from it."""
+        wanted = F.col("kind").isin([KINDS.index(k) for k in kinds])
+        last_end, next_start = F.max(F.when(wanted, F.col("end"))).over(before), F.min(F.when(wanted, F.col("start"))).over(after)
+        return F.coalesce(last_end >= F.col("start") - scope, F.lit(False)) | F.coalesce(next_start <= F.col("end") + scope, F.lit(False))
 
     linked = (
         F.when(F.col("kind") == KINDS.index("key"), beside("access", "account"))
