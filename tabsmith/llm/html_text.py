@@ -2,11 +2,12 @@
 
 Text of one kind sits under one path of tags from the root, and article text
 is long and punctuated where menus and notices are short. For every path of a
-page its text length and punctuation per text node are added up, each path's
-ratios are smoothed with those of the section around it, the two are fused, and
-paths well below the page's best section are left out. Elements that name
-themselves as navigation, adverts, comments and the like never count, and where
-a page marks its article, only text in it does.
+page its text length and punctuation per text node are fused into one ratio,
+which is smoothed with the best one of the section around it. Paths well below
+the page's best are left out.
+
+Text in an ``<article>`` or ``<main>`` only weighs more. Elements that name
+themselves as navigation, adverts, comments and the like never count.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,6 +38,8 @@ _BLOCKS = set(
 )
 _SECTIONS = set("article aside body div main section td".split())
 _ARTICLES = {"article", "main"}
+#: Parts of an article that are often short; they go with its best section, whatever wraps them.
+_PARTS = set("blockquote figure h1 pre table".split())
 #: Elements that hold no article text.
 _ASIDE = set("aside button dialog footer form head menu nav object select".split())
 #: Words in a class, id or role that say the same.
@@ -44,28 +48,60 @@ _ASIDE_WORDS = set(
     "footer masthead menu modal nav navbar navigation newsletter notice outbrain pagination popup promo related replies search share sharing "
     "sidebar signup social sponsor sponsored subscribe taboola toolbar widget".split()
 )
+_DIGITS = re.compile(r"\d+")
 _PUNCTUATION = re.compile(r"[.,;:!?、。，]")
 
-#: A path stays if its fused ratio is at least this share of the best section's.
+#: A path stays if its ratio is at least this share of the page's best.
 THRESHOLD = 0.2
+#: Weight of text in an article.
+MARKED = 1.25
+#: Characters and punctuation marks per text node beyond which text is no more of an article.
+ENOUGH_LENGTH, ENOUGH_MARKS = 300, 5
+
+
+class Place(NamedTuple):
+    """Where a text stands: its path, and the section and the articles around it."""
+
+    path: str = ""
+    section: str = ""
+    articles: tuple[str, ...] = ()
+    aside: bool = False
+
 
+def _names(attributes: str) -> list[str]:
+    """The classes, id and role that an element gives itself."""
+    return " ".join("".join(m) for m in _NAMES.findall(attributes)).lower().split() if "=" in attributes else []
 
-def _names(attributes: str) -> str:
-    """The class, id and role that an element gives itself."""
-    return " ".join("".join(m) for m in _NAMES.findall(attributes)).lower() if "=" in attributes else ""
 
+def _all_of(article: str) -> str:
+    """The name of an article with all sections in it."""
+    return f"{article} *"
 
-def _aside(names: str) -> bool:
-    return bool(names) and not _ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", names))
 
+def _inside(place: Place, tag: str, names: list[str]) -> Place:
+    """The place of text in an element that itself stands at ``place``."""
+    named = tag not in ("html", "body") and not _ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", " ".join(names)))
+    # Sections of an article often have an id each, and are still of one kind.
+    told_apart = tag in _SECTIONS and not (place.articles and tag == "section")
+    path = f"{place.path}/{tag}.{_DIGITS.sub('', ' '.join(names))}" if names and told_apart else f"{place.path}/{tag}"
+    articles = (*place.articles, path) if tag in _ARTICLES else place.articles
+    if articles and tag in _PARTS:
+        section = _all_of(articles[-1])
+    elif tag in _SECTIONS and not (articles and tag == "td"):
+        section = path
+    else:
+        section = place.section
+    aside = place.aside or named or tag in _ASIDE or (tag == "header" and not articles)
+    return Place(path, section, articles, aside)
 
-def text_nodes(html: str) -> Iterator[tuple[str, str, str | None, int]]:
-    """Each text outside set-aside elements: path, path of the section around it, article path if in one, block number."""
-    stack: list[tuple[str, str, str, str | None, bool]] = [("", "", "", None, False)]  # tag, path, section, article, aside
+
+def text_nodes(html: str) -> Iterator[tuple[str, Place, int]]:
+    """Each text outside set-aside elements, with its place and block number."""
+    stack = [("", Place())]
     block = at = 0
     for found in _MARKUP.finditer(html):
-        if found.start() > at and not stack[-1][4]:
-            yield (html[at : found.start()], *stack[-1][1:4], block)
+        if found.start() > at and not stack[-1][1].aside:
+            yield html[at : found.start()], stack[-1][1], block
         at = found.end()
         tag = (found["tag"] or "").lower()
         if not tag:
@@ -77,8 +113,8 @@ def text_nodes(html: str) -> Iterator[tuple[str, str, str | None, int]]:
             if depth:
                 del stack[depth:]
             continue
-        if tag == "br" and not stack[-1][4]:
-            yield (" ", *stack[-1][1:4], block)
+        if tag == "br" and not stack[-1][1].aside:
+            yield " ", stack[-1][1], block
         if tag in _VOID:
             continue
         if tag in _BLOCKS:  # a new block ends an open paragraph, a list item the one before it
@@ -88,40 +124,49 @@ def text_nodes(html: str) -> Iterator[tuple[str, str, str | None, int]]:
                     break
                 if stack[i][0] in _SECTIONS or stack[i][0] in ("ul", "ol"):
                     break
-        _, path, section, article, aside = stack[-1]
-        names = _names(found["attributes"])
-        path = f"{path}/{tag}.{names}" if names and tag in _SECTIONS else f"{path}/{tag}"
-        aside = aside or tag in _ASIDE or (tag == "header" and not article) or (tag not in ("html", "body") and _aside(names))
-        article = article or (path if tag in _ARTICLES else None)
-        stack.append((tag, path, article or (path if tag in _SECTIONS else section), article, aside))
-    if at < len(html) and not stack[-1][4]:
-        yield (html[at:], *stack[-1][1:4], block)
+        stack.append((tag, _inside(stack[-1][1], tag, _names(found["attributes"]))))
+    if at < len(html) and not stack[-1][1].aside:
+        yield html[at:], stack[-1][1], block
 
 
 def _fused(length: int, marks: int, nodes: int) -> float:
-    return length / nodes * (1 + marks / nodes) if nodes else 0.0
+    # The constant keeps a few characters more or less from deciding on pages of a few words.
+    return (min(length / nodes, ENOUGH_LENGTH) + 20) * (1 + min(marks / nodes, ENOUGH_MARKS))
+
+
+def _content(nodes: list[tuple[str, Place, int]]) -> set[Place]:
+    """The places whose text is the page's content."""
+    sums: dict[Place, list[int]] = {}
+    for text, place, _ in nodes:
+        if length := len(text.strip()):
+            own = sums.setdefault(place, [0, 0, 0])
+            own[0] += length
+            own[1] += len(_PUNCTUATION.findall(text))
+            own[2] += 1
+
+    paths: dict[tuple, list[int]] = {}
+    keys = {}
+    for place, own in sums.items():
+        weight = MARKED if place.articles else 1.0
+        keys[place] = key = (place.path, place.section, place.articles, weight)
+        paths[key] = [a + b for a, b in zip(paths.get(key, (0, 0, 0)), own)]
+    ratios = {key: _fused(*total) for key, total in paths.items()}
+    best: dict[tuple, float] = {}
+    for (_, section, articles, weight), ratio in ratios.items():
+        for around in (section, *map(_all_of, articles)):
+            best[around, weight] = max(best.get((around, weight), 0.0), ratio)
+    scores = {key: key[3] * (ratio + best[key[1], key[3]]) / 2 for key, ratio in ratios.items()}
+    least = THRESHOLD * max(scores.values(), default=0.0)
+    return {place for place, key in keys.items() if scores[key] >= least}
 
 
 def main_text(html: str | None) -> str:
     """The text of a page's article: one line for each block, in page order."""
-    nodes = [(unescape(text) if "&" in text else text, *rest) for text, *rest in text_nodes(html or "")]
-    if any(article and not text.isspace() for text, _, _, article, _ in nodes):
-        nodes = [n for n in nodes if n[3]]
-    paths: dict[str, list] = {}
-    sections: dict[str, list] = {}
-    for text, path, section, _, _ in nodes:
-        if length := len(text.strip()):
-            marks = len(_PUNCTUATION.findall(text))
-            for sums in (paths.setdefault(path, [0, 0, 0, section]), sections.setdefault(section, [0, 0, 0])):
-                sums[0] += length
-                sums[1] += marks
-                sums[2] += 1
-    ratios = {name: _fused(*sums) for name, sums in sections.items()}
-    least = THRESHOLD * max(ratios.values(), default=0.0)
-    content = {path for path, (*sums, section) in paths.items() if (_fused(*sums) + ratios[section]) / 2 >= least}
+    nodes = [(unescape(text) if "&" in text else text, place, block) for text, place, block in text_nodes(html or "")]
+    content = _content(nodes)
     lines: dict[int, list[str]] = {}
-    for text, path, _, _, block in nodes:
-        if path in content or text.isspace():
+    for text, place, block in nodes:
+        if place in content or text.isspace():
             lines.setdefault(block, []).append(text)
     return "\n".join(filter(None, (" ".join("".join(parts).split()) for parts in lines.values())))
 
