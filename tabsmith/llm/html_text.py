@@ -6,13 +6,16 @@ page its text length and punctuation per text node are fused into one ratio,
 which is smoothed with the best one of the section around it. Paths well below
 the page's best are left out.
 
-Text in an ``<article>`` or ``<main>`` only weighs more. Elements that name
-themselves as navigation, adverts, comments and the like never count.
+What a page says about itself only weighs: text in an ``<article>`` or
+``<main>`` counts more, and text in elements that name themselves as adverts,
+comments and the like counts far less, unless such an element holds most of the
+page. Navigation, footers, asides and controls never count.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -42,7 +45,7 @@ _ARTICLES = {"article", "main"}
 _PARTS = set("blockquote figure h1 pre table".split())
 #: Elements that hold no article text.
 _ASIDE = set("aside button dialog footer form head menu nav object select".split())
-#: Words in a class, id or role that say the same.
+#: Class names, ids and roles of elements that rarely hold any.
 _ASIDE_WORDS = set(
     "ad ads adv advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies disqus "
     "footer masthead menu modal nav navbar navigation newsletter notice outbrain pagination popup promo related replies search share sharing "
@@ -53,18 +56,21 @@ _PUNCTUATION = re.compile(r"[.,;:!?、。，]")
 
 #: A path stays if its ratio is at least this share of the page's best.
 THRESHOLD = 0.2
-#: Weight of text in an article.
-MARKED = 1.25
+#: Weights of text in an article, and in an element with a name of :data:`_ASIDE_WORDS`.
+MARKED, NAMED = 1.25, 0.01
+#: Characters from which an element that holds most of a page's text is not set aside for its name.
+LEAST_STORY = 500
 #: Characters and punctuation marks per text node beyond which text is no more of an article.
 ENOUGH_LENGTH, ENOUGH_MARKS = 300, 5
 
 
 class Place(NamedTuple):
-    """Where a text stands: its path, and the section and the articles around it."""
+    """Where a text stands: its path, the section and the articles around it, and the elements that a name sets apart."""
 
     path: str = ""
     section: str = ""
     articles: tuple[str, ...] = ()
+    named: tuple[int, ...] = ()
     aside: bool = False
 
 
@@ -78,11 +84,11 @@ def _all_of(article: str) -> str:
     return f"{article} *"
 
 
-def _inside(place: Place, tag: str, names: list[str]) -> Place:
+def _inside(place: Place, tag: str, names: list[str], at: int) -> Place:
     """The place of text in an element that itself stands at ``place``."""
-    named = tag not in ("html", "body") and not _ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", " ".join(names)))
+    named = tag not in ("html", "body") and not _ASIDE_WORDS.isdisjoint(names)
     # Sections of an article often have an id each, and are still of one kind.
-    told_apart = tag in _SECTIONS and not (place.articles and tag == "section")
+    told_apart = named or (tag in _SECTIONS and not (place.articles and tag == "section"))
     path = f"{place.path}/{tag}.{_DIGITS.sub('', ' '.join(names))}" if names and told_apart else f"{place.path}/{tag}"
     articles = (*place.articles, path) if tag in _ARTICLES else place.articles
     if articles and tag in _PARTS:
@@ -91,8 +97,8 @@ def _inside(place: Place, tag: str, names: list[str]) -> Place:
         section = path
     else:
         section = place.section
-    aside = place.aside or named or tag in _ASIDE or (tag == "header" and not articles)
-    return Place(path, section, articles, aside)
+    aside = place.aside or tag in _ASIDE or (tag == "header" and not articles)
+    return Place(path, section, articles, (*place.named, at) if named else place.named, aside)
 
 
 def text_nodes(html: str) -> Iterator[tuple[str, Place, int]]:
@@ -124,7 +130,7 @@ def text_nodes(html: str) -> Iterator[tuple[str, Place, int]]:
                     break
                 if stack[i][0] in _SECTIONS or stack[i][0] in ("ul", "ol"):
                     break
-        stack.append((tag, _inside(stack[-1][1], tag, _names(found["attributes"]))))
+        stack.append((tag, _inside(stack[-1][1], tag, _names(found["attributes"]), at)))
     if at < len(html) and not stack[-1][1].aside:
         yield html[at:], stack[-1][1], block
 
@@ -137,17 +143,21 @@ def _fused(length: int, marks: int, nodes: int) -> float:
 def _content(nodes: list[tuple[str, Place, int]]) -> set[Place]:
     """The places whose text is the page's content."""
     sums: dict[Place, list[int]] = {}
+    held: Counter[int] = Counter()
     for text, place, _ in nodes:
         if length := len(text.strip()):
             own = sums.setdefault(place, [0, 0, 0])
             own[0] += length
             own[1] += len(_PUNCTUATION.findall(text))
             own[2] += 1
+            for element in place.named:
+                held[element] += length
+    most = max(LEAST_STORY, sum(length for length, _, _ in sums.values()) / 2)
 
     paths: dict[tuple, list[int]] = {}
     keys = {}
     for place, own in sums.items():
-        weight = MARKED if place.articles else 1.0
+        weight = (MARKED if place.articles else 1.0) * (NAMED if any(held[element] < most for element in place.named) else 1.0)
         keys[place] = key = (place.path, place.section, place.articles, weight)
         paths[key] = [a + b for a, b in zip(paths.get(key, (0, 0, 0)), own)]
     ratios = {key: _fused(*total) for key, total in paths.items()}
