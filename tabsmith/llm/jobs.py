@@ -8,7 +8,20 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabsmith.llm import byte_bpe, decontamination, fingerprints, html_text, line_dedup, near_duplicates, quality, secrets, token_files, toxicity
+from tabsmith.llm import (
+    byte_bpe,
+    decontamination,
+    exact_copies,
+    filter_audit,
+    fingerprints,
+    html_text,
+    line_dedup,
+    near_duplicates,
+    quality,
+    secrets,
+    token_files,
+    toxicity,
+)
 from tabsmith.workspace import Workspace
 
 
@@ -109,3 +122,14 @@ def token_file_index(spark: SparkSession, source_dir: str) -> DataFrame:
     return token_files.read_tokens(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, at every step of every order they may run in."""
+    return filter_audit.audit_filters(_documents(spark, source_dir), spark.read.parquet(f"{source_dir}/labels.parquet"))
+
+
+def exact_copy_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every document which of the texts equal to its own stays, white space aside."""
+    found = exact_copies.exact_copies(_documents(spark, source_dir))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
