@@ -8,8 +8,9 @@ the page's best are left out.
 
 What a page says about itself only weighs: text in an ``<article>`` or
 ``<main>`` counts more, and text in elements that name themselves as adverts,
-comments and the like counts far less, unless such an element holds most of the
-page. Navigation, footers, asides and controls never count.
+the like counts far less, unless such an element holds most of the page. Reader
+comments count that little however long they are. Navigation, footers, asides
+and controls never count.
 """
 
 from __future__ import annotations
@@ -45,12 +46,17 @@ _ARTICLES = {"article", "main"}
 _PARTS = set("blockquote figure h1 pre table".split())
 #: Elements that hold no article text.
 _ASIDE = set("aside button dialog footer form head menu nav object select".split())
-#: Class names, ids and roles of elements that rarely hold any.
+#: Words in the class names, ids and roles of elements that hold what readers wrote.
+_READER_WORDS = set("comment comments discussion disqus livefyre replies reply respond responses".split())
+#: The same of other elements that rarely hold article text.
 _ASIDE_WORDS = set(
-    "ad ads adv advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies disqus "
-    "footer masthead menu modal nav navbar navigation newsletter notice outbrain pagination popup promo related replies search share sharing "
+    "ad ads adv advert advertisement adverts banner breadcrumb breadcrumbs complementary contentinfo cookie cookies "
+    "footer masthead menu modal nav navbar navigation newsletter notice outbrain pagination popup promo related search share sharing "
     "sidebar signup social sponsor sponsored subscribe taboola toolbar widget".split()
 )
+#: Beside one of these a word only says what an element has or allows.
+_STATES = set("category closed disabled enabled format has is no open status tag type with without".split())
+_SEPARATOR = re.compile(r"[-_]+")
 _DIGITS = re.compile(r"\d+")
 _PUNCTUATION = re.compile(r"[.,;:!?、。，]")
 
@@ -58,7 +64,7 @@ _PUNCTUATION = re.compile(r"[.,;:!?、。，]")
 THRESHOLD = 0.2
 #: Weights of text in an article, and in an element with a name of :data:`_ASIDE_WORDS`.
 MARKED, NAMED = 1.25, 0.01
-#: Characters from which an element that holds most of a page's text is not set aside for its name.
+#: Characters from which an element that holds most of a page's text is not set aside for its name, if readers didn't write it.
 LEAST_STORY = 500
 #: Characters and punctuation marks per text node beyond which text is no more of an article.
 ENOUGH_LENGTH, ENOUGH_MARKS = 300, 5
@@ -72,6 +78,7 @@ class Place(NamedTuple):
     articles: tuple[str, ...] = ()
     named: tuple[int, ...] = ()
     aside: bool = False
+    by_readers: bool = False
 
 
 def _names(attributes: str) -> list[str]:
@@ -79,6 +86,12 @@ def _names(attributes: str) -> list[str]:
     return " ".join("".join(m) for m in _NAMES.findall(attributes)).lower().split() if "=" in attributes else []
 
 
+def _name_words(names: list[str]) -> set[str]:
+    """The words of class names like ``cookie-banner``, without those of names like ``has-sidebar``."""
+    parts = (_SEPARATOR.split(name) for name in names)
+    return {word for words in parts if _STATES.isdisjoint(words) for word in words}
+
+
 def _all_of(article: str) -> str:
     """The name of an article with all sections in it."""
     return f"{article} *"
@@ -86,7 +99,9 @@ def _all_of(article: str) -> str:
 
 def _inside(place: Place, tag: str, names: list[str], at: int) -> Place:
     """The place of text in an element that itself stands at ``place``."""
-    named = tag not in ("html", "body") and not _ASIDE_WORDS.isdisjoint(names)
+    words = _name_words(names) if names and tag not in ("html", "body") else set()
+    by_readers = not _READER_WORDS.isdisjoint(words)
+    named = by_readers or not _ASIDE_WORDS.isdisjoint(words)
     # Sections of an article often have an id each, and are still of one kind.
     told_apart = named or (tag in _SECTIONS and not (place.articles and tag == "section"))
     path = f"{place.path}/{tag}.{_DIGITS.sub('', ' '.join(names))}" if names and told_apart else f"{place.path}/{tag}"
@@ -98,7 +113,7 @@ def _inside(place: Place, tag: str, names: list[str], at: int) -> Place:
     else:
         section = place.section
     aside = place.aside or tag in _ASIDE or (tag == "header" and not articles)
-    return Place(path, section, articles, (*place.named, at) if named else place.named, aside)
+    return Place(path, section, articles, (*place.named, at) if named else place.named, aside, by_readers or place.by_readers)
 
 
 def text_nodes(html: str) -> Iterator[tuple[str, Place, int]]:
@@ -157,7 +172,8 @@ def _content(nodes: list[tuple[str, Place, int]]) -> set[Place]:
     paths: dict[tuple, list[int]] = {}
     keys = {}
     for place, own in sums.items():
-        weight = (MARKED if place.articles else 1.0) * (NAMED if any(held[element] < most for element in place.named) else 1.0)
+        set_apart = place.by_readers or any(held[element] < most for element in place.named)
+        weight = (MARKED if place.articles else 1.0) * (NAMED if set_apart else 1.0)
         keys[place] = key = (place.path, place.section, place.articles, weight)
         paths[key] = [a + b for a, b in zip(paths.get(key, (0, 0, 0)), own)]
     ratios = {key: _fused(*total) for key, total in paths.items()}

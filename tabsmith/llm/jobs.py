@@ -68,13 +68,11 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """The words of every document that stand in a passage of a benchmark item, and the items."""
-    docs = _documents(spark, source_dir)
-    found = decontamination.phrase_matches(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
-    counted = docs.select("doc_id", F.size(decontamination.words(F.col("text"))).cast("long").alias("n_words"))
-    items, n_hit = F.coalesce("item_ids", F.array().cast("array<string>")), F.coalesce("n_hit", F.lit(0).cast("long"))
-    return counted.join(found, "doc_id", "left").select(
-        "doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
-        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+    docs = _documents(spark, source_dir).select("doc_id", "text", F.size(decontamination.words(F.col("text"))).cast("long").alias("n_words"))
+    marked = decontamination.mark_passages(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
+    return marked.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "near_ids",
     )
 
 

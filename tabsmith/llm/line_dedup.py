@@ -53,15 +53,16 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -
     shared = held.groupBy("line").agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("keeper"))
     shared = shared.where(F.col("n") >= min_docs).select("line", "keeper").checkpoint()
     lost = held.join(broadcast_if_small(shared), "line").where("doc_id < keeper").distinct()
-    lost = lost.groupBy("doc_id").agg(F.collect_list("line").alias("_lost"))
+    gone_lines = "lost" + "_" * max(map(len, docs.columns))  # a name that no other column has
+    lost = lost.groupBy("doc_id").agg(F.collect_list("line").alias(gone_lines))
 
-    joined = docs.join(lost, "doc_id", "left").select(*docs.columns, "_lost")
+    joined = docs.join(lost, "doc_id", "left").select(*docs.columns, gone_lines)
     out = T.StructType([*docs.schema.fields, T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
 
     def rebuilt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             texts, n_lines, n_dropped = [], [], []
-            for text, lost in zip(batch.column("text").to_pylist(), batch.column("_lost").to_pylist()):
+            for text, lost in zip(batch.column("text").to_pylist(), batch.column(gone_lines).to_pylist()):
                 lines = (text or "").split("\n")
                 gone = set(lost or ())
                 kept = [line for line in lines if line_key(line, min_chars) not in gone] if gone else lines

@@ -45,7 +45,6 @@ MOST_ROWS = 20_000
 PREFIXES = (5, 6, 7, 8, 10, 1 << 30)
 #: Log-likelihood gain from which a word beginning counts as a sign of toxicity: at 12, chance adds about six in a million.
 EVIDENCE = 12.0
-MOST_TERMS = 4096
 _NEAR = 5
 
 _WORD = np.zeros(256, bool)
@@ -142,8 +141,8 @@ def _learn_terms(labelled: DataFrame) -> list[np.ndarray]:
         rate = (n_toxic + 0.5) / (n_toxic + n_clean + 1)
         both = toxic + clean
         gain = toxic * F.log(toxic / (both * rate)) + F.when(clean > 0, clean * F.log(clean / (both * (1 - rate)))).otherwise(0.0)
-        best = counts.where(toxic > 0).where(toxic > 2 * rate * both).select("term", gain.alias("gain")).where(F.col("gain") > EVIDENCE)
-        rows = best.orderBy(F.desc("gain"), "term").limit(MOST_TERMS).collect()
+        best = counts.where(toxic > 0).where(toxic > 2 * rate * both).where(gain > EVIDENCE)
+        rows = best.select("term").collect()  # no more than the labelled rows have, of which there are few
         found.append(np.sort(np.array([r["term"] for r in rows], np.int64).view(np.uint64)))
     return found
 
@@ -199,8 +198,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Null and empty texts are scored like any other. A column ``score`` is replaced.
     """
-    docs = docs.drop("score").withColumn("text", F.col("text").cast("string"))
-    kept = [c for c in docs.columns if c != "text"]
+    docs = docs.drop("score")
     if model.trees is None:
-        return docs.select(*kept, F.lit(model.constant).alias("score"))
-    return model.calibration.transform(_raw_score(model.trees, _measured(docs, [model.terms]))).select(*kept, "score")
+        return docs.drop("text").withColumn("score", F.lit(model.constant))
+    # As one column the others can't clash with the names used here.
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), F.col("text").cast("string").alias("text"))
+    return model.calibration.transform(_raw_score(model.trees, _measured(rows, [model.terms]))).select("row.*", "score")
