@@ -89,7 +89,7 @@ def fit_linear(train: DataFrame, label: str, spec: FeatureSpec, name: str, reg_p
         featuresCol=FEATURES, labelCol=label, predictionCol=PREDICTION, solver="normal",
         regParam=reg_param, elasticNetParam=0.0, standardization=True,
     )
-    model = Pipeline(stages=[*encoding_stages(spec), est]).fit(rows)
+    model = Pipeline(stages=[*encoding_stages(spec, rows), est]).fit(rows)
     lin = model.stages[-1]
     means, n = _slot_means(model, rows)
     card = ModelCard(
@@ -120,7 +120,7 @@ def fit_logistic(
         weight, extra = class_weight_column(rows, label)
         rows = rows.withColumn("_weight", weight)
         est = est.setWeightCol("_weight")
-    model = Pipeline(stages=[*encoding_stages(spec), est]).fit(rows)
+    model = Pipeline(stages=[*encoding_stages(spec, rows), est]).fit(rows)
     lr = model.stages[-1]
     means, n = _slot_means(model, rows)
     card = ModelCard(
@@ -137,6 +137,7 @@ def save_model(ws: Workspace, model: PipelineModel, card: ModelCard) -> str:
     path = ws.new_model_path(card.name)
     model.save(f"{path}/pipeline")
     ws.spark.createDataFrame([(card.to_json(),)], "card string").coalesce(1).write.text(f"{path}/card")
+    ws.remove_outdated_models(card.name)
     return path
 
 

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from tabsmith.functions.numeric import round_half_away, safe_corr, safe_ratio
 from tabsmith.operators.prepare import binary_label
-from tabsmith.operators.ranking import prefix_sums, value_histogram
-from tabsmith.workspace import ensure_checkpoint_dir
+from tabsmith.operators.ranking import quantile_values
 
 # Relative rank error 1/10000 keeps sketch quantiles far inside a 1% rank band.
 SKETCH_ACCURACY = 10000
@@ -60,24 +59,19 @@ def numeric_summary(
     Quartiles are sketch-based (an actual value within 1/10000 of the rank)
     or, with ``exact``, the smallest v with at least p x m values <= v.  The
     coefficient of variation is 100 x std / mean from unrounded parts, NULL
-    when the mean is 0.  The exact form reads the table once: everything is
-    computed from its value histogram.
+    when the mean is 0.
     """
     x = F.col(col).cast("double")
-    if exact:
-        return _exact_summary(df.select(x.alias(col)), col, digits)
+    quartiles = [0.25, 0.5, 0.75]
     stats = df.agg(
         F.count(F.lit(1)).alias("n"),
         F.min(x).alias("_min"),
         F.max(x).alias("_max"),
         F.avg(x).alias("_mean"),
         F.stddev_samp(x).alias("_std"),
-        F.percentile_approx(x, [0.25, 0.5, 0.75], SKETCH_ACCURACY).alias("_q"),
+        *([] if exact else [F.percentile_approx(x, quartiles, SKETCH_ACCURACY).alias("_q")]),
     )
-    return _summary_row(stats, [F.col("_q")[i] for i in range(3)], digits)
-
-
-def _summary_row(stats: DataFrame, quart: list[Column], digits: int) -> DataFrame:
+    quart = [F.lit(q).cast("double") for q in quantile_values(df, col, quartiles)] if exact else [F.col("_q")[i] for i in range(3)]
     return stats.select(
         F.col("n").cast("bigint"),
         round_half_away("_min", digits).alias("min"),
@@ -91,42 +85,6 @@ def _summary_row(stats: DataFrame, quart: list[Column], digits: int) -> DataFram
     )
 
 
-def _exact_summary(df: DataFrame, col: str, digits: int) -> DataFrame:
-    """The exact summary from one scan: a checkpointed value histogram, then small passes over it."""
-    ensure_checkpoint_dir(df.sparkSession)
-    hist = value_histogram(df, col).checkpoint(eager=True)
-    nonnull = hist.filter(F.col(col).isNotNull())
-    ranked, grand = prefix_sums(nonnull, col, ["_n"], materialised=True)
-    m = grand["_n"]
-    v, w = F.col(col), F.col("_n")
-    first = hist.agg(
-        F.sum("_n").alias("n"),
-        F.min(v).alias("_min"),
-        F.max(v).alias("_max"),
-        F.try_divide(F.sum(v * w), F.lit(float(m) if m else None)).alias("_mean"),
-    ).first()
-    mean = first["_mean"]
-    upto = F.col("_n_before") + F.col("_n")
-    # Two-pass sample variance over the histogram rows (stable: deviations from the mean).
-    spread = ranked.agg(
-        *[F.min(F.when(upto >= F.lit(p * m), v)).alias(f"q{i}") for i, p in enumerate((0.25, 0.5, 0.75))],
-        F.try_divide(
-            F.sum(w * (v - F.lit(mean)) * (v - F.lit(mean))), F.lit(float(m - 1) if m > 1 else None)
-        ).alias("_var"),
-    )
-    stats = spread.select(
-        F.lit(first["n"] or 0).cast("bigint").alias("n"),
-        F.lit(first["_min"]).cast("double").alias("_min"),
-        F.lit(first["_max"]).cast("double").alias("_max"),
-        F.lit(mean).cast("double").alias("_mean"),
-        F.sqrt("_var").alias("_std"),
-        "q0",
-        "q1",
-        "q2",
-    )
-    return _summary_row(stats, [F.col("q0"), F.col("q1"), F.col("q2")], digits)
-
-
 def short_summary(df: DataFrame, col: str, names: Sequence[str], digits: int = 1) -> DataFrame:
     """count (all rows), min, mean, sketch median, max of one column, under the given names."""
     x = F.col(col).cast("double")

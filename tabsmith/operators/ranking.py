@@ -3,22 +3,22 @@
 ``NTILE(k) OVER (ORDER BY x)``, exact percentiles and the rank-sum AUC all
 need to know, for a value, how many rows come before it in a total order.
 Spark evaluates a window with no ``PARTITION BY`` in one task, which does not
-scale.  Here the order is computed on a value histogram instead:
-
-1. ``groupBy(value).count()`` collapses rows to distinct values (map-side
-   partial aggregation, so a value held by a third of all rows costs nothing
-   extra);
-2. the distinct values are cut into balanced ranges at approximate quantiles
-   and each range is shuffled to its own partition;
-3. a window partitioned by range gives the running count inside each range,
-   and the small table of range totals (one row per range) turns those into
-   global offsets.
-
-Only the range totals, bounded by the number of ranges, reach the driver.
+scale. There are two ways here:
+
+* **A few ranks** (percentiles, the ends of tiles) are found by repeated
+  counting: a sketch guesses the value at a rank, one aggregate counts the rows
+  below and up to the guesses, and where a guess was off the rows between the
+  nearest guesses are searched in the same way. Nothing is shuffled but counts.
+* **Every rank** (tiles of each row, AUC) comes from rows or value counts that
+  are range-partitioned on the order: each task numbers its own range, and one
+  total per range gives the offsets.
+
+Only guesses and range totals, bounded by the number of ranges, reach the driver.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,80 +28,80 @@ from tabsmith.functions.numeric import round_half_away
 from tabsmith.workspace import ensure_checkpoint_dir
 
 _BUCKET = "_range"
-
-
-# Histogram rows per value range: one range is sorted by one task.
-ROWS_PER_RANGE = 1_000_000
-
-
-def _ranges(rows: int) -> int:
-    """Ranges for ``rows`` histogram rows, each near ROWS_PER_RANGE."""
-    return max(1, -(-rows // ROWS_PER_RANGE))
-
-
-def _range_of(value: Column, cuts: Sequence[float]) -> Column:
-    """How many cuts lie below the value. NaN is above all numbers, as in Spark's own order."""
-    return F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut < value)) if cuts else F.lit(0)
+#: Relative accuracy of the sketches that guess values: one part in so many.
+ACCURACY = 10_000
 
 
 def prefix_sums(
-    hist: DataFrame,
-    order_col: str,
-    weights: Sequence[str],
-    ranges: int | None = None,
-    materialised: bool = False,
+    hist: DataFrame, order_col: str, weights: Sequence[str], ranges: int | None = None
 ) -> tuple[DataFrame, dict[str, int]]:
     """Add ``<w>_before``: the sum of ``w`` over rows with a smaller ``order_col``.
 
     ``hist`` must hold one row per distinct, non-NULL ``order_col`` value.
-    Returns the extended frame and the grand total of each weight.  The
-    histogram is read several times (counts, cuts, range totals, running
-    sums), so it is checkpointed first unless ``materialised`` says the
-    caller already did.
+    Returns the extended frame and the grand total of each weight. Rows are
+    sorted into ranges, as many as the session's shuffle partitions unless
+    ``ranges`` is given, and every range is a task of its own.
     """
-    spark = hist.sparkSession
-    if not materialised:
-        ensure_checkpoint_dir(spark)
-        hist = hist.checkpoint(eager=True)
-    stats = hist.agg(F.count(F.lit(1)).alias("_rows"), *[F.sum(w).alias(w) for w in weights]).first()
-    n_ranges = ranges or _ranges(stats["_rows"])
-    cuts: list = []
-    if n_ranges > 1:
-        probs = [i / n_ranges for i in range(1, n_ranges)]
-        row = hist.agg(F.percentile_approx(order_col, probs, 10000).alias("c")).first()
-        cuts = sorted({c for c in (row["c"] or []) if c is not None})
-    bucketed = hist.withColumn(_BUCKET, _range_of(F.col(order_col), cuts))
-
-    offsets: dict[str, list[int]] = {w: [] for w in weights}
+    ensure_checkpoint_dir(hist.sparkSession)
+    dealt = hist.repartitionByRange(ranges, order_col) if ranges else hist.repartitionByRange(order_col)
+    placed = dealt.withColumn(_BUCKET, F.spark_partition_id()).checkpoint(eager=True)
+    totals = {r[_BUCKET]: r for r in placed.groupBy(_BUCKET).agg(*[F.sum(w).alias(w) for w in weights]).collect()}
+    n_ranges = max(totals, default=0) + 1
     grand = {w: 0 for w in weights}
-    if not cuts:
-        # One range: its offset is 0 and the totals are the histogram's.
-        offsets = {w: [0] for w in weights}
-        grand = {w: int(stats[w] or 0) for w in weights}
-    else:
-        totals_rows = bucketed.groupBy(_BUCKET).agg(*[F.sum(w).alias(w) for w in weights]).collect()
-        per_range = {r[_BUCKET]: r for r in totals_rows}
-        for b in range(len(cuts) + 1):
-            for w in weights:
-                offsets[w].append(grand[w])
-                r = per_range.get(b)
-                grand[w] += int(r[w] or 0) if r is not None else 0
-
-    win = (
-        Window.partitionBy(_BUCKET)
-        .orderBy(order_col)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    out = bucketed.repartition(len(cuts) + 1, _BUCKET).withColumns(
+    before = {w: [] for w in weights}
+    for b in range(n_ranges):
+        for w in weights:
+            before[w].append(grand[w])
+            grand[w] += int(totals[b][w] or 0) if b in totals else 0
+    win = Window.partitionBy(_BUCKET).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    out = placed.repartitionById(n_ranges, F.col(_BUCKET)).withColumns(
         {
-            f"{w}_before": F.element_at(F.array(*[F.lit(o) for o in offsets[w]]), F.col(_BUCKET) + 1)
-            + F.coalesce(F.sum(w).over(win), F.lit(0))
+            f"{w}_before": F.element_at(F.array(*map(F.lit, before[w])), F.col(_BUCKET) + 1) + F.coalesce(F.sum(w).over(win), F.lit(0))
             for w in weights
         }
     )
     return out.drop(_BUCKET), grand
 
 
+def values_at(df: DataFrame, value: str, ranks: Sequence[int], n: int) -> dict[int, float]:
+    """The values at some ranks, counted from 0, among the ``n`` non-NULL numbers of a column; NaN comes last.
+
+    Each pass makes three guesses for every open rank, the sketched value and one
+    on either side, and counts the rows below them and up to them. The guesses are
+    values of the column, so each pass narrows the search, by a factor of
+    thousands where all values differ, and ends it where many are equal.
+    """
+    x = F.col(value).cast("double") + 0.0  # -0.0 is 0.0
+    found: dict[int, float] = {}
+    # Rows strictly between two values: how many are below them, and how many they are.
+    between = {r: (None, None, 0, n) for r in ranks}
+    while between:
+        guesses = []
+        for r, (low, high, below, held) in between.items():
+            inside = (F.lit(True) if low is None else x > low) & (F.lit(True) if high is None else x < high)
+            at = (r - below + 0.5) / held
+            near = [min(max(at + step / ACCURACY, 0.0), 1.0) for step in (-2, 0, 2)]
+            guesses.append(F.percentile_approx(F.when(inside & ~F.isnan(x), x), near, ACCURACY))
+        sketched = df.agg(*[g.alias(f"_{i}") for i, g in enumerate(guesses)]).first()
+        values = sorted({v for guess in sketched for v in guess or []})
+        # Where only NaN is left there is nothing to guess.
+        found |= {r: float("nan") for r, guess in zip(between, sketched) if guess is None}
+        between = {r: b for r, b in between.items() if r not in found}
+        if not between:
+            break
+        counts = df.agg(*[c for v in values for c in (F.count_if(x < v), F.count_if(x <= v))]).first()
+        for v, smaller, upto in zip(values, counts[::2], counts[1::2]):
+            for r, (low, high, below, held) in list(between.items()):
+                if smaller <= r < upto:
+                    found[r] = v
+                    del between[r]
+                elif upto <= r and (low is None or v > low):
+                    between[r] = (v, high, upto, below + held - upto)
+                elif smaller > r and (high is None or v < high):
+                    between[r] = (low, v, below, smaller - below)
+    return found
+
+
 def value_histogram(df: DataFrame, value: str, extra: dict[str, Column] | None = None) -> DataFrame:
     """One row per distinct value (NULL included) with its row count ``_n`` and extra sums."""
     aggs = [F.count(F.lit(1)).alias("_n")]
@@ -113,82 +113,32 @@ def tile_table(df: DataFrame, value: str, k: int = 10, digits: int = 2) -> DataF
     """Per tile of ``NTILE(k) OVER (ORDER BY value NULLS FIRST)``: tile, min, max, count.
 
     The first ``n mod k`` tiles hold ``n div k + 1`` rows, the rest ``n div k``;
-    empty tiles are omitted.  Equal values may straddle adjacent tiles, which
-    is why a value's rows are spread over tiles by rank span rather than
-    assigned whole.  ``min_value``/``max_value`` ignore NULLs.
+    empty tiles are omitted. Equal values may straddle adjacent tiles.
+    ``min_value``/``max_value`` ignore NULLs.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    hist = value_histogram(df, value).checkpoint(eager=True)
-    nonnull = hist.filter(F.col(value).isNotNull())
-    ranked, grand = prefix_sums(nonnull, value, ["_n"], materialised=True)
-    n_null_row = hist.filter(F.col(value).isNull()).agg(F.sum("_n").alias("s")).first()
-    n_null = int(n_null_row["s"] or 0)
-    n = grand["_n"] + n_null
-    if n == 0:
-        return df.sparkSession.createDataFrame(
-            [], "tile bigint, min_value double, max_value double, count bigint"
-        )
+    n, numbers = df.agg(F.count(F.lit(1)), F.count(value)).first()
     q, r = divmod(n, k)
-    b = r * (q + 1)
+    ends = [t * q + min(t, r) for t in range(k + 1)]
+    # Ranks of each tile's first and last number, among the numbers; NULLs come before all of them.
+    spans = [(max(a - n + numbers, 0), b - 1 - n + numbers) for a, b in zip(ends, ends[1:])]
+    at = values_at(df, value, sorted({rank for a, b in spans if a <= b for rank in (a, b)}), numbers)
+    rows = [(t, at.get(a) if a <= b else None, at.get(b), size) for t, ((a, b), size) in enumerate(zip(spans, (b - a for a, b in zip(ends, ends[1:]))), 1) if size]
+    tiles = df.sparkSession.createDataFrame(rows, "tile bigint, min_value double, max_value double, count bigint")
+    return tiles.select("tile", *[round_half_away(c, digits).alias(c) for c in ("min_value", "max_value")], "count").orderBy("tile")
 
-    def tile_of(i: Column) -> Column:
-        first = F.floor(i / F.lit(q + 1)) + 1
-        if q == 0:
-            return first.cast("bigint")
-        rest = F.lit(r) + F.floor((i - F.lit(b)) / F.lit(q)) + 1
-        return F.when(i < F.lit(b), first).otherwise(rest).cast("bigint")
 
-    def tile_start(t: Column) -> Column:
-        return F.when(t <= F.lit(r), (t - 1) * F.lit(q + 1)).otherwise(F.lit(b) + (t - 1 - F.lit(r)) * F.lit(q))
-
-    def tile_size(t: Column) -> Column:
-        return F.when(t <= F.lit(r), F.lit(q + 1)).otherwise(F.lit(q))
-
-    spans = ranked.select(
-        F.col(value).cast("double").alias("v"), "_n", (F.col("_n_before") + F.lit(n_null)).alias("start")
-    )
-    if n_null:
-        spans = spans.unionByName(
-            df.sparkSession.range(1).select(
-                F.lit(None).cast("double").alias("v"), F.lit(n_null).cast("bigint").alias("_n"), F.lit(0).cast("bigint").alias("start")
-            )
-        )
-    t = F.col("tile")
-    pieces = spans.withColumn(
-        "tile", F.explode(F.sequence(tile_of(F.col("start")), tile_of(F.col("start") + F.col("_n") - 1)))
-    ).withColumn(
-        "rows_in_tile",
-        F.least(tile_start(t) + tile_size(t), F.col("start") + F.col("_n"))
-        - F.greatest(tile_start(t), F.col("start")),
-    )
-    return (
-        pieces.groupBy("tile")
-        .agg(
-            round_half_away(F.min("v"), digits).alias("min_value"),
-            round_half_away(F.max("v"), digits).alias("max_value"),
-            F.sum("rows_in_tile").cast("bigint").alias("count"),
-        )
-        .select(F.col("tile").cast("bigint"), "min_value", "max_value", "count")
-        .orderBy("tile")
-    )
+def quantile_values(df: DataFrame, value: str, probs: Sequence[float]) -> list[float | None]:
+    """For each p the smallest non-NULL v with at least p x m of the m values <= v; None when there are no values."""
+    m = df.agg(F.count(value)).first()[0]
+    ranks = [max(math.ceil(float(p) * m) - 1, 0) for p in probs]
+    at = values_at(df, value, sorted(set(ranks)), m) if m else {}
+    return [at.get(rank) for rank in ranks]
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float]) -> DataFrame:
-    """One row: for each p, the smallest non-NULL v with at least p x m of the m values <= v.
-
-    Columns are named ``q0``, ``q1``, ... in the order of ``probs``; NULL when
-    there are no non-NULL values.
-    """
-    hist = value_histogram(df.filter(F.col(value).isNotNull()), value)
-    ranked, grand = prefix_sums(hist, value, ["_n"])
-    m = grand["_n"]
-    upto = F.col("_n_before") + F.col("_n")
-    return ranked.agg(
-        *[
-            F.min(F.when(upto >= F.lit(float(p) * m), F.col(value))).cast("double").alias(f"q{i}")
-            for i, p in enumerate(probs)
-        ]
-    )
+    """One row of :func:`quantile_values`, in columns ``q0``, ``q1``, ... in the order of ``probs``."""
+    schema = ", ".join(f"q{i} double" for i in range(len(probs)))
+    return df.sparkSession.createDataFrame([tuple(quantile_values(df, value, probs))], schema)
 
 
 def rank_sum_auc(df: DataFrame, score: str, label: str) -> DataFrame:

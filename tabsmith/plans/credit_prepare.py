@@ -8,7 +8,7 @@ keyed 70/30 train flag.  All three are projections of one scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabsmith.functions.casting import to_type
@@ -16,6 +16,7 @@ from tabsmith.operators import profiling as prof
 from tabsmith.operators.prepare import add_row_totals, latest_per_key, retype_columns, split_flag
 from tabsmith.plans.sqlbits import split_flag as sql_split, to_bigint, to_double
 from tabsmith.sources import tables
+from tabsmith.sources.current_rows import CurrentRows
 from tabsmith.workspace import Workspace
 
 HOLDERS = "card_holders"
@@ -246,22 +247,66 @@ GROUP BY holder_id HAVING sum(copies) > 1"""
 DELIVERIES, CURRENT_HOLDERS = "card_holder_deliveries", "card_holders_current"
 
 
-def holders_current(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One current record per holder from all deliveries, upserted into ``card_holders_current``.
+def merge_deliveries(ws: Workspace, records: DataFrame) -> DataFrame:
+    """Merge delivered records into the stored table ``card_holders_current``, and return it.
 
     The latest delivery wins, ties go to the greater record id, and the record
-    is kept whole: a NULL is never filled from an earlier one. Merging the same
-    deliveries again changes nothing.
+    is kept whole: a NULL is never filled from an earlier one. Batches may come in
+    any order, several at a time or again.
     """
+    first = [KEY, "record_id", "delivered_at"]
+    records = records.select(*first, *[c for c in records.columns if c not in first])
+    return CurrentRows(ws, CURRENT_HOLDERS, KEY, ["delivered_at", "record_id"]).merge(records)
+
+
+def holders_current(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One current record per holder from all deliveries, upserted into ``card_holders_current``."""
     ws = Workspace(spark, source_dir)
-    records = ws.read_source(DELIVERIES)
-    records = records.select(KEY, "record_id", "delivered_at", *[c for c in records.columns if c not in (KEY, "record_id", "delivered_at")])
-    if ws.has_table(CURRENT_HOLDERS):
-        records = records.unionByName(ws.table(CURRENT_HOLDERS))
-    return ws.save_table(latest_per_key(records, KEY, ["delivered_at", "record_id"]), CURRENT_HOLDERS)
+    return merge_deliveries(ws, ws.read_source(DELIVERIES))
 
 
 HOLDERS_CURRENT_SQL = f"""
 SELECT holder_id, record_id, delivered_at, {", ".join(c for c in HOLDER_COLUMNS if c != KEY)}
 FROM (SELECT DISTINCT * FROM card_holder_deliveries)
 QUALIFY row_number() OVER (PARTITION BY holder_id ORDER BY delivered_at DESC, record_id DESC) = 1"""
+
+
+def delivery_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge all deliveries into ``card_holders_current`` and account for what each batch changed.
+
+    A batch is all records of one delivery time. Of its holders, new ones have no
+    record in an earlier batch; the rest count as changed if their record now in
+    force differs from the one before in any column but its id and time.
+    """
+    ws = Workspace(spark, source_dir)
+    records = ws.read_source(DELIVERIES)
+    merge_deliveries(ws, records)
+    batch, counted = "delivered_at", F.count(F.lit(1))
+    # A holder's latest record of a batch is in force until the holder's next batch.
+    # As one text a record's columns stay out of the plan, which would take minutes to optimise with all of them.
+    states = records.select(KEY, batch, "record_id", F.to_json(F.struct(*[c for c in HOLDER_COLUMNS if c != KEY])).alias("state"))
+    in_force = latest_per_key(states, [KEY, batch], ["record_id"])
+    earlier = F.lag("state").over(Window.partitionBy(KEY).orderBy(batch))
+    holders = in_force.select(batch, earlier.isNull().alias("new"), (earlier != F.col("state")).alias("differs")).groupBy(batch).agg(
+        counted.alias("holders"), F.count_if("new").alias("new_holders"), F.count_if(F.col("differs") & ~F.col("new")).alias("changed_holders")
+    )
+    sizes = records.groupBy(batch).agg(counted.alias("rows"), F.count_distinct("record_id").alias("records"))
+    return sizes.join(holders, batch).select(
+        batch, "rows", "records", "holders", "new_holders", "changed_holders",
+        (F.col("holders") - F.col("new_holders") - F.col("changed_holders")).alias("unchanged_holders"),
+        F.sum("new_holders").over(Window.orderBy(batch)).alias("total_holders"),
+    ).orderBy(batch)
+
+
+DELIVERY_LEDGER_SQL = f"""
+WITH records AS (SELECT DISTINCT * FROM card_holder_deliveries),
+     in_force AS (SELECT * FROM records QUALIFY row_number() OVER (PARTITION BY holder_id, delivered_at ORDER BY record_id DESC) = 1),
+     compared AS (SELECT delivered_at, row_number() OVER w = 1 AS is_new,
+                         {" OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in HOLDER_COLUMNS if c != KEY)} AS differs
+                  FROM in_force WINDOW w AS (PARTITION BY holder_id ORDER BY delivered_at)),
+     holders AS (SELECT delivered_at, count(*) AS n, count(*) FILTER (WHERE is_new) AS new, count(*) FILTER (WHERE differs AND NOT is_new) AS changed
+                 FROM compared GROUP BY delivered_at),
+     sizes AS (SELECT delivered_at, count(*) AS rows, count(DISTINCT record_id) AS records FROM card_holder_deliveries GROUP BY delivered_at)
+SELECT delivered_at, rows, records, n AS holders, new AS new_holders, changed AS changed_holders, n - new - changed AS unchanged_holders,
+       sum(new) OVER (ORDER BY delivered_at)::BIGINT AS total_holders
+FROM sizes JOIN holders USING (delivered_at) ORDER BY delivered_at"""

@@ -10,14 +10,19 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsmith.functions.numeric import round_half_away, safe_ratio
+from tabsmith.operators.explain import contribution_columns
+from tabsmith.operators.features import encoded
+from tabsmith.operators.models import PROBABILITY
 from tabsmith.operators.prepare import binary_label, latest_per_key
 from tabsmith.plans.churn_model import classifier, score_subscribers
-from tabsmith.plans.churn_profile import SUBSCRIBER_COLUMNS
+from tabsmith.plans.churn_profile import SUBSCRIBER_COLUMNS, with_model_columns
 from tabsmith.sources.archives import archive_lines, classify, manifest, typed_fields
+from tabsmith.sources.current_rows import CurrentRows
 from tabsmith.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -130,19 +135,20 @@ def merge_current(candidates: DataFrame) -> DataFrame:
 CURRENT_COLUMNS = ["customerID", "export_month", *[c for c in SUBSCRIBER_COLUMNS if c != "customerID"]]
 
 
+def current_subscribers(ws: Workspace) -> CurrentRows:
+    """The stored table ``subscribers_current``; it keeps the ordering columns, so later merges can compare."""
+    return CurrentRows(ws, CURRENT_TABLE, "customerID", MERGE_ORDER)
+
+
 def merge_into_current(ws: Workspace, archives: DataFrame) -> DataFrame:
     """Upsert the latest export row of each subscriber in ``archives`` into ``subscribers_current``.
 
-    The stored table keeps the ordering keys, so merging the same archives
-    again changes nothing, and merging new archives only replaces the rows of
-    subscribers they contain (when their rows are later by export month, then
-    archive time, path, member and line).
+    Only rows that are later than the stored ones (by export month, then archive
+    time, path, member and line) are written, so merging the same archives again
+    changes nothing, and merges at the same time lose nothing.
     """
-    candidates = current_candidates(classified_lines(archives))
-    if ws.has_table(CURRENT_TABLE):
-        stored = ws.table(CURRENT_TABLE).select(*candidates.columns)
-        candidates = candidates.unionByName(stored)
-    return ws.save_table(merge_current(candidates), CURRENT_TABLE)
+    rows = current_candidates(classified_lines(archives))
+    return current_subscribers(ws).merge(rows.select("customerID", *MERGE_ORDER, *[c for c in SUBSCRIBER_COLUMNS if c != "customerID"]))
 
 
 def export_merge(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -157,3 +163,25 @@ def score_current_subscribers(spark: SparkSession, source_dir: str) -> DataFrame
     model, card = classifier(ws)
     current = merge_current(current_candidates(classified_lines(_archives(ws))))
     return ws.save_table(score_subscribers(model, card, current), "subscribers_current_scores")
+
+
+def retention_list(spark: SparkSession, source_dir: str, reasons: int = 3) -> DataFrame:
+    """Every current subscriber who has not left: chance of leaving, expected loss and main reasons; stores the campaign table.
+
+    The model weighs both classes alike, which makes leaving look likelier than it
+    is; the class counts of its training rows turn its probability back into a
+    chance. Reasons are the features that raise the log-odds most, the largest first.
+    """
+    ws = Workspace(spark, source_dir)
+    model, card = classifier(ws)
+    current = merge_current(current_candidates(classified_lines(_archives(ws))))
+    staying = with_model_columns(current.where("NOT Churn <=> 'Yes'"))
+    shown = ["customerID", "export_month", "Contract", "MonthlyCharges"]
+    scored = encoded(staying, model, card.spec, [*shown, PROBABILITY])
+    p, left, stayed = vector_to_array(F.col(PROBABILITY))[1], card.extra["counts"].get("1", 0), card.extra["counts"].get("0", 0)
+    chance = p * left / (p * left + (1 - p) * stayed)
+    # The sign puts large contributions first and equal ones in order of their names.
+    raising = F.array(*[F.struct((-worth).alias("worth"), F.lit(name).alias("feature")) for name, worth in contribution_columns(card).items()])
+    main = F.slice(F.filter(F.array_sort(raising), lambda r: r["worth"] < 0), 1, reasons)
+    rows = scored.select(*shown, chance.alias("churn_chance"), (chance * F.col("MonthlyCharges")).alias("expected_loss"), main["feature"].alias("reasons"))
+    return ws.save_table(rows, "churn_retention_list")

@@ -26,6 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+#: Seconds that a replaced version stays for jobs that still read it.
+KEEP_OUTDATED = 24 * 3600.0
+#: Folders of versions that this process made, and since when each is known to be outdated.
+_made: dict[str, float | None] = {}
+
+
 def _join(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *[p.strip("/") for p in parts]])
 
@@ -72,15 +78,45 @@ class Workspace:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(root)
         return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def _versions(self, root: str, complete: str) -> list[str]:
+    def versions(self, root: str, complete: str = "_SUCCESS") -> list[str]:
         """Folders below ``root`` that hold the file ``complete``, oldest first. Unreadable storage raises."""
         path, store = self._storage(root)
-        names = sorted(f.getPath().getName() for f in store.listStatus(path)) if store.exists(path) else []
-        return [_join(root, n) for n in names if n.startswith("v") and store.exists(path.suffix(f"/{n}/{complete}"))]
+        return [_join(root, n) for n in self.names_in(root) if n.startswith("v") and store.exists(path.suffix(f"/{n}/{complete}"))]
+
+    def names_in(self, root: str) -> list[str]:
+        """The names of the files and folders in a folder, in order; none if there is no such folder."""
+        path, store = self._storage(root)
+        return sorted(f.getPath().getName() for f in store.listStatus(path)) if store.exists(path) else []
+
+    def make_folder(self, root: str) -> None:
+        path, store = self._storage(root)
+        store.mkdirs(path)
+
+    def size_of(self, root: str) -> int:
+        """The bytes of all files in a folder."""
+        path, store = self._storage(root)
+        return store.getContentSummary(path).getLength()
 
     @staticmethod
-    def _new_version(root: str) -> str:
-        return _join(root, f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    def new_version(root: str) -> str:
+        path = _join(root, f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+        _made[path] = None
+        return path
+
+    def remove_outdated(self, root: str, current: list[str], complete: str = "_SUCCESS", keep: float = KEEP_OUTDATED) -> None:
+        """Remove versions below ``root`` that are no longer ``current`` and have been so for ``keep`` seconds.
+
+        Only those that this process made are removed, so a stream or service
+        tidies up after itself; those of earlier runs are left to the warehouse's
+        retention. Jobs that began to read a version before can finish in time.
+        """
+        for version in self.versions(root, complete):
+            if version in _made and version not in current:
+                _made[version] = _made[version] or time.time()
+                if time.time() - _made[version] >= keep:
+                    path, store = self._storage(version)
+                    store.delete(path, True)
+                    del _made[version]
 
     def _point(self, name: str, path: str) -> DataFrame:
         """Make table ``name`` show the stored version at ``path``, and return that version."""
@@ -97,24 +133,27 @@ class Workspace:
 
         Each call writes a new folder and only then points the table to it, so
         a failed write changes nothing, ``df`` may read the table it replaces,
-        and frames over earlier versions stay readable. Earlier versions are kept;
-        removing them is up to the warehouse's retention.
+        and frames over earlier versions stay readable for a day (see
+        :meth:`remove_outdated`). Of two calls at the same time the one that began
+        later wins; a table that several jobs add to is a
+        :class:`~tabsmith.sources.current_rows.CurrentRows`.
         """
         self._ensure_db()
-        path = self._new_version(self.table_path(name))
+        path = self.new_version(self.table_path(name))
         df.write.parquet(path)
+        self.remove_outdated(self.table_path(name), self.versions(self.table_path(name))[-1:])
         return self._point(name, path)
 
     def table(self, name: str) -> DataFrame:
         """The latest version that :meth:`save_table` stored, registering the table if needed."""
         self._ensure_db()
-        versions = self._versions(self.table_path(name), "_SUCCESS")
+        versions = self.versions(self.table_path(name))
         if not versions:
             raise LookupError(f"table {name} has not been stored in {self.database}")
         return self._point(name, versions[-1])
 
     def has_table(self, name: str) -> bool:
-        return bool(self._versions(self.table_path(name), "_SUCCESS"))
+        return bool(self.versions(self.table_path(name)))
 
     def create_parted_table(self, name: str, schema: StructType, by: list[str]) -> None:
         """Make sure table ``name``, partitioned by the columns ``by``, is registered with all stored partitions."""
@@ -154,11 +193,16 @@ class Workspace:
 
     def new_model_path(self, name: str) -> str:
         """A folder for a new version of model ``name``; it counts once its card is written."""
-        return self._new_version(self.model_path(name))
+        return self.new_version(self.model_path(name))
 
     def latest_model_path(self, name: str) -> str | None:
         """The latest complete version of model ``name``, None if there is none."""
-        return next(reversed(self._versions(self.model_path(name), "card/_SUCCESS")), None)
+        return next(reversed(self.versions(self.model_path(name), "card/_SUCCESS")), None)
+
+    def remove_outdated_models(self, name: str) -> None:
+        """Remove versions of model ``name`` that a later one replaced long enough ago."""
+        root = self.model_path(name)
+        self.remove_outdated(root, self.versions(root, "card/_SUCCESS")[-1:], "card/_SUCCESS")
 
     # ------------------------------------------------------------- checkpoints
     def checkpoint_root(self) -> str:

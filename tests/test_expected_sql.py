@@ -41,6 +41,7 @@ CASES = [
     (credit_prepare.holders_conflicts, credit_prepare.HOLDERS_CONFLICTS_SQL, False),
     (credit_prepare.holders_distinct, credit_prepare.HOLDERS_DISTINCT_SQL, False),
     (credit_prepare.holders_current, credit_prepare.HOLDERS_CURRENT_SQL, False),
+    (credit_prepare.delivery_ledger, credit_prepare.DELIVERY_LEDGER_SQL, True),
     (credit_prepare.workspace_publish, credit_prepare.WORKSPACE_PUBLISH_SQL, False),
     (credit_drift.feature_drift, credit_drift.FEATURE_DRIFT_SQL, False),
     (credit_profile.limit_summary_exact, credit_profile.LIMIT_SUMMARY_EXACT_SQL, False),

@@ -93,3 +93,20 @@ def test_half_saved_model_does_not_count(spark):
     assert calls == [1] and loaded.name == "half_saved"
     model, loaded = load_or_train(ws, "half_saved", retrain)
     assert calls == [1]
+
+
+def test_text_columns_with_many_values_get_hashed_categories(spark, monkeypatch):
+    from tabsmith.operators import features
+
+    rows = spark.range(600).select(
+        F.when(F.col("id") % 2 == 0, "often's").otherwise(F.concat(F.lit("rare \\ "), "id")).alias("note"), F.lit("a").alias("code"), F.repeat(F.lit("long"), 100).alias("essay")
+    )
+    spec = features.FeatureSpec([], ["note", "code", "essay"])
+    plain = features.slot_names(features.fit_encoder(rows.drop("essay"), features.FeatureSpec([], ["note", "code"])), features.FeatureSpec([], ["note", "code"]))
+    assert len(plain) == 302
+    monkeypatch.setattr(features, "MOST_CATEGORIES", 3)
+    slots = features.slot_names(features.fit_encoder(rows, spec), spec)
+    notes = [value for column, value in slots if column == "note"]
+    assert "often's" in notes and "rare \\ 1" in notes and len(notes) <= 3 + features.HASHED
+    assert [value for column, value in slots if column == "code"] == ["a"]
+    assert all(len(value) < 10 for column, value in slots if column == "essay")

@@ -49,12 +49,11 @@ def test_ranking_never_uses_a_single_partition(spark):
     ranked, _ = prefix_sums(hist, "v", ["_n"], ranges=8)
     # Running counts and row numbers are partitioned by value range.
     assert "SinglePartition" not in _plan(ranked)
-    # A small histogram (here 97 rows) is one range: one task sorts those few rows.
     small, _ = prefix_sums(hist, "v", ["_n"])
     assert small.count() == 97
     assert "SinglePartition" not in _plan(ntile(df, "v", 10))
-    # The quantile itself is one global aggregate over the ranked histogram.
-    assert _plan(exact_quantiles(df, "v", [0.5])).count("SinglePartition") == 1
+    # Quantiles come from counts alone: no value is shuffled.
+    assert "Exchange" not in _plan(exact_quantiles(df, "v", [0.5]))
 
 
 def test_filters_and_columns_reach_the_scan(spark):

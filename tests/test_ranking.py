@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
+from tabsmith.operators import ranking
 from tabsmith.operators.ranking import exact_quantiles, rank_sum_auc, tile_table
 
 
@@ -60,6 +63,18 @@ def test_exact_quantiles_match_brute_force(spark):
         assert row[f"q{i}"] == want
 
 
+@pytest.mark.parametrize("accuracy", [4, 50, 10_000])
+def test_ranks_are_exact_however_rough_the_guesses(spark, monkeypatch, accuracy):
+    monkeypatch.setattr(ranking, "ACCURACY", accuracy)
+    rng = random.Random(12)
+    values = [rng.gauss(0, 1e6) for _ in range(3000)] + [5.0] * 1000 + [-0.0, 0.0, float("-inf"), float("inf")] + [float("nan")] * 3
+    df = spark.createDataFrame([(v,) for v in [*values, None]], "v double").repartition(4)
+    ranks = [0, 1, 2, 1500, 1777, 2500, 4002, 4003, 4004, len(values) - 1]
+    ordered = sorted(values, key=lambda v: (v != v, v))
+    found = ranking.values_at(df, "v", ranks, len(values))
+    assert [repr(found[r] + 0.0) for r in ranks] == [repr(ordered[r] + 0.0) for r in ranks]
+
+
 def test_rank_sum_auc_with_ties(spark):
     pos = [0.9, 0.6, 0.5, 0.2]
     neg = [0.7, 0.6, 0.4, 0.1, 0.1]
